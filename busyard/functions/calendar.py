@@ -99,7 +99,7 @@ def iso_local(wall: Column | str, zone: str = "America/Los_Angeles") -> Column:
     instant = F.when(back != rounded, F.raise_error(F.concat(F.lit(f"wall time does not exist in {zone}: "), text)).cast("timestamp_ntz")).when(
         later_back == rounded, later
     ).otherwise(utc)
-    minutes = F.timestampdiff("MINUTE", instant, rounded)
+    minutes = F.timestamp_diff("MINUTE", instant, rounded)
     sign = F.when(minutes < 0, "-").otherwise("+")
     mag = F.abs(minutes)
     offset = F.format_string("%s%02d:%02d", sign, (mag / 60).cast("int"), (mag % 60).cast("int"))
