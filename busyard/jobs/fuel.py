@@ -54,3 +54,8 @@ def fuel_workbook_render(spark: SparkSession, tables_dir: str, out_path: str | N
     path = out_path or scratch_path(spark, "fuel-workbooks")
     write_xml_workbooks(workbook_fragments(rows, files), path)
     return spark.read.text(path)
+
+
+def fuel_ticket_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed records of every landed copy with file, landing time, line number, text and reason."""
+    return fuel.ticket_quarantine(Tables(spark, tables_dir).fuel_ticket_lines)

@@ -85,3 +85,8 @@ def payroll_blocks_backfill(
     path = out_path or scratch_path(spark, "payroll-blocks")
     write_daily_csv(blocks, path, "work_date", ["Spreadsheet Key"])
     return spark.read.option("header", "true").csv(path).withColumn("work_date", F.col("work_date").cast("date"))
+
+
+def punches_without_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Punch rows with neither clock-in nor clock-out per employee (owned by no payroll day)."""
+    return tk.punches_without_times(Tables(spark, tables_dir).clock_punches)

@@ -157,3 +157,8 @@ def employee_lookup(spark: SparkSession, tables_dir: str, emp_empl_no: str | Non
         return snapshots.employee_lookup(t.employees, emp_empl_no)
     first = t.employees.agg(F.min("emp_empl_no").alias("emp_empl_no"))
     return t.employees.join(first, "emp_empl_no", "left_semi").select("emp_empl_no", "dept_dept_code")
+
+
+def trip_pattern_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return stops.trip_pattern_mismatch(t.stop_visits, t.trips)

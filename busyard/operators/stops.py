@@ -398,3 +398,24 @@ def apc_imputed_counts(
         impute("psngr_in").alias("ons"),
         impute("psngr_out").alias("offs"),
     )
+
+
+def trip_pattern_mismatch(stop_visits: DataFrame, trips: DataFrame) -> DataFrame:
+    """Trips whose scheduled pattern length differs from the sum of their logged stops' scheduled metres.
+
+    Pattern distances in the stop extract are measured from the pattern
+    length, so a mismatch (missing stops, a wrong pattern) shifts every
+    distance of the trip.  A NULL pattern length is reported as a mismatch.
+    """
+    per_trip = distinct_stops(stop_visits).groupBy(*TRIP_KEY).agg(
+        F.count("*").alias("stops"), F.sum("nom_meters").alias("stop_meters")
+    )
+    rows = trip_rows(trips).select("opd_date", "event_trip", "nom_meter_pattern").join(per_trip, list(TRIP_KEY))
+    return rows.where(~F.col("nom_meter_pattern").eqNullSafe(F.col("stop_meters"))).select(
+        "opd_date",
+        F.col("event_trip").alias("event_no"),
+        "nom_meter_pattern",
+        "stop_meters",
+        "stops",
+        (F.col("nom_meter_pattern") - F.col("stop_meters")).alias("difference"),
+    )
