@@ -82,23 +82,45 @@ def day_start(d: Column | str) -> Column:
     return F.to_date(_col(d)).cast("timestamp_ntz")
 
 
+def round_to_second(ts: Column | str) -> Column:
+    """Wall-clock timestamp rounded to whole seconds (half a second up), without any time zone."""
+    t = _col(ts) + F.expr("INTERVAL '0.5' SECOND")
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t))
+
+
+def format_ntz(ts: Column | str, sep: str = " ") -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text of a wall-clock timestamp (fraction dropped).
+
+    Built from the timestamp's fields, which Spark reads without a time
+    zone; ``date_format`` would pass a TIMESTAMP_NTZ through the session
+    zone and shift wall times that the session zone skips.
+    """
+    t = _col(ts)
+    return F.format_string(
+        f"%04d-%02d-%02d{sep}%02d:%02d:%02d", F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t)
+    )
+
+
 def iso_local(wall: Column | str, zone: str = "America/Los_Angeles") -> Column:
     """ISO 8601 text of a wall-clock time with the zone's offset, e.g. ``2024-01-06T18:00:00-08:00``.
 
     The time is rounded to whole seconds (half a second up).  In the repeated
     autumn hour the later instant is taken; a time in the skipped spring hour
     does not exist and raises.  The result does not depend on the session
-    time zone, because every conversion names both zones.
+    time zone: fields are read without a zone and every conversion names
+    both zones.
     """
-    text = F.date_format(_col(wall) + F.expr("INTERVAL '0.5' SECOND"), "yyyy-MM-dd'T'HH:mm:ss")
-    rounded = F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd'T'HH:mm:ss"))
+    rounded = round_to_second(wall)
+    text = format_ntz(rounded, "T")
     utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), rounded)
     back = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
     later = utc + F.expr("INTERVAL 1 HOUR")
     later_back = F.convert_timezone(F.lit("UTC"), F.lit(zone), later)
-    instant = F.when(back != rounded, F.raise_error(F.concat(F.lit(f"wall time does not exist in {zone}: "), text)).cast("timestamp_ntz")).when(
-        later_back == rounded, later
-    ).otherwise(utc)
+    instant = (
+        F.when(back != rounded, F.raise_error(F.concat(F.lit(f"wall time does not exist in {zone}: "), text)).cast("timestamp_ntz"))
+        .when(later_back == rounded, later)
+        .otherwise(utc)
+    )
     minutes = F.timestamp_diff("MINUTE", instant, rounded)
     sign = F.when(minutes < 0, "-").otherwise("+")
     mag = F.abs(minutes)

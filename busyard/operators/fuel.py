@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from busyard.functions.calendar import parse_pump_time
+from busyard.functions.calendar import format_ntz, parse_pump_time
 from busyard.operators.fleet import electric_vehicles, metered_vehicles
 
 #: One CSV field after its leading comma: a double-quoted field (a doubled
@@ -187,7 +187,7 @@ def upload_rows(tickets: DataFrame, op: str = "[i]", key: str = "test") -> DataF
         F.coalesce(F.col("odometer").cast("string"), F.lit("")).alias("odometer"),
         "tank",
         F.coalesce(F.col("total_fuel").cast("string"), F.lit("")).alias("total_fuel"),
-        F.coalesce(F.date_format("pump_time", "yyyy-MM-dd HH:mm:ss"), F.lit("")).alias("date"),
+        F.coalesce(format_ntz("pump_time"), F.lit("")).alias("date"),
     )
 
 
