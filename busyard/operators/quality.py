@@ -12,6 +12,17 @@ def profile(df: DataFrame, preview: int = 5) -> tuple[DataFrame, DataFrame]:
     return df.agg(F.count("*").alias("rows")), df.limit(preview)
 
 
+def conform(df: DataFrame, layout: list[tuple[str, T.DataType, bool]], renames: dict[str, str] | None = None) -> DataFrame:
+    """Name, select, order and type columns to an output layout.
+
+    ``renames`` maps layout names to source column names where they differ.
+    Casts are ANSI casts, so a value that does not fit the layout fails the
+    job instead of turning into NULL.
+    """
+    renames = renames or {}
+    return df.select(*[F.col(f"`{renames.get(name, name)}`").cast(dtype).alias(name) for name, dtype, _ in layout])
+
+
 def validate_contract(df: DataFrame, layout: list[tuple[str, T.DataType, bool]], source: str = "") -> DataFrame:
     """Violations per contract column: missing, values of the wrong type, unexpected NULLs.
 

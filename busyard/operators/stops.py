@@ -24,6 +24,15 @@ TRAINING_VEHICLES = ("1001", "1002", "1003")
 TRIP_KEY = ("opd_date", "event_trip")
 
 
+def lagged_service_day(df: DataFrame, as_of, lag_days: int = 5, day_col: str = "opd_date") -> DataFrame:
+    """Rows of the service day ``lag_days`` before ``as_of`` (the daily extract's settled day).
+
+    ``as_of`` is an argument, never the clock, so a rerun of an old day gives
+    the same rows; the filter reaches the Parquet scan.
+    """
+    return df.where(F.col(day_col) == F.date_sub(F.lit(as_of).cast("date"), lag_days))
+
+
 def trip_window() -> Window:
     return Window.partitionBy(*TRIP_KEY)
 
@@ -42,11 +51,15 @@ def distinct_stops(stop_visits: DataFrame, by: tuple[str, ...] = TRIP_KEY) -> Da
 def latest_readings(stop_sensors: DataFrame) -> DataFrame:
     """The newest sensor reading of every stop event (latest ``received_at``).
 
-    ``max`` over a struct led by ``received_at`` is a partial aggregate, so
-    re-sent readings collapse map-side before the shuffle.
+    ``max_by`` keeps fixed-width buffers, so this is a partial hash
+    aggregate: re-sent readings collapse map-side before the shuffle.
+    Readings with the same event and ``received_at`` are copies, so ties
+    cannot pick different values.
     """
-    newest = F.max(F.struct("received_at", "meters", "gps_latitude", "gps_longitude", "wheelchair_count")).alias("r")
-    return stop_sensors.groupBy("opd_date", "event_no").agg(newest).select("opd_date", "event_no", "r.*")
+    cols = ["meters", "gps_latitude", "gps_longitude", "wheelchair_count"]
+    return stop_sensors.groupBy("opd_date", "event_no").agg(
+        F.max("received_at").alias("received_at"), *[F.max_by(c, "received_at").alias(c) for c in cols]
+    )
 
 
 def trip_rows(trips: DataFrame) -> DataFrame:
@@ -247,9 +260,8 @@ def stop_distance_measures(
     rows = s.join(ops, ["opd_date", "event_trip", "act_dep_time"]).join(sens, ["opd_date", "event_no"])
     rows = valid_time_join(rows, pts, "point_id", "point_id")
     rows = rows.join(trip_rows(trips).select("opd_date", "event_trip", "nom_meter_pattern"), list(TRIP_KEY))
-    w_desc = trip_window().orderBy(F.desc("event_no"))
     w_asc = trip_window().orderBy("event_no")
-    dist_left = F.sum("nom_meters").over(w_desc)
+    dist_left = F.sum("nom_meters").over(w_asc.rangeBetween(Window.currentRow, Window.unboundedFollowing))
     return rows.select(
         "opd_date",
         "event_trip",

@@ -243,17 +243,24 @@ def labor_outside_shifts(punches: DataFrame, labor: DataFrame) -> DataFrame:
     return uncovered.unionByName(open_lines)
 
 
-def interval_days(start: Column, end: Column) -> Column:
-    """Calendar days touched by an interval, in either direction."""
-    return F.sequence(F.to_date(F.least(start, end)), F.to_date(F.greatest(start, end)))
+def hour_start(ts: Column) -> Column:
+    """Wall-clock timestamp truncated to the hour (built from its fields, no time zone involved)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def interval_hours(start: Column, end: Column) -> Column:
+    """Clock hours touched by an interval, in either direction (array of hour starts)."""
+    return F.sequence(hour_start(F.least(start, end)), hour_start(F.greatest(start, end)), F.expr("INTERVAL 1 HOUR"))
 
 
 def overlapping_labor_entries(labor: DataFrame) -> DataFrame:
     """Pairs of one employee's closed labor lines whose intervals overlap (touching ones do not).
 
-    Lines are bucketed by the days they touch and joined on (employee, day);
-    a pair is kept only in the bucket of the later start, so it is emitted
-    once, and only overlapping pairs are ever produced.
+    Lines are bucketed by the clock hours they touch and joined on
+    (employee, hour), so even an employee with a huge share of all lines
+    only compares lines active in the same hour; a pair is kept only in the
+    bucket of the later start, so it is emitted once, and only overlapping
+    pairs are produced.
     """
     closed = labor.distinct().where(
         F.col("lab_start_datetime").isNotNull() & F.col("lab_end_datetime").isNotNull()
@@ -264,16 +271,16 @@ def overlapping_labor_entries(labor: DataFrame) -> DataFrame:
         F.col("lab_start_datetime").alias("s"),
         F.col("lab_end_datetime").alias("e"),
         F.struct("lab_start_datetime", "lab_end_datetime", *others).alias("k"),
-        F.explode(interval_days(F.col("lab_start_datetime"), F.col("lab_end_datetime"))).alias("day"),
+        F.explode(interval_hours(F.col("lab_start_datetime"), F.col("lab_end_datetime"))).alias("hour"),
     )
     a, b = keyed.alias("a"), keyed.alias("b")
     cond = (
         (F.col("a.emp_empl_no") == F.col("b.emp_empl_no"))
-        & (F.col("a.day") == F.col("b.day"))
+        & (F.col("a.hour") == F.col("b.hour"))
         & (F.col("a.k") < F.col("b.k"))
         & (F.col("a.s") < F.col("b.e"))
         & (F.col("b.s") < F.col("a.e"))
-        & (F.col("a.day") == F.to_date(F.greatest("a.s", "b.s")))
+        & (F.col("a.hour") == hour_start(F.greatest("a.s", "b.s")))
     )
     pairs = a.join(b, cond)
     return pairs.select(
@@ -292,8 +299,11 @@ def unlabored_shift_time(shifts: DataFrame, labor: DataFrame) -> DataFrame:
     """Minutes of each employee's payroll day (first clock-in to last clock-out) not covered by matched labor.
 
     Covered time is the length of the union of matched labor intervals
-    clipped to the span: after sorting by start, each interval adds only the
-    part beyond the furthest end seen so far (one window, one aggregate).
+    clipped to the span.  The clipped intervals are cut at clock hours; in
+    each (day, employee, hour) piece, after sorting by start, an interval
+    adds only the part beyond the furthest end seen so far.  Cutting by hour
+    keeps every window partition small even for an employee with a huge
+    number of lines in one day.
     """
     span = shifts.groupBy("work_date", "emp_empl_no").agg(F.min("shift_in").alias("lo"), F.max("shift_out").alias("hi"))
     matched = labor_within_shifts(shifts, labor).select(
@@ -305,10 +315,21 @@ def unlabored_shift_time(shifts: DataFrame, labor: DataFrame) -> DataFrame:
         F.greatest("lab_start_datetime", "lo").alias("cs"),
         F.least("lab_end_datetime", "hi").alias("ce"),
     ).where(F.col("ce") > F.col("cs"))
-    w = Window.partitionBy("work_date", "emp_empl_no").orderBy("cs", "ce").rowsBetween(Window.unboundedPreceding, -1)
-    reach = F.max("ce").over(w)
-    gained = F.greatest(F.lit(0), micros_between(F.greatest(F.col("cs"), F.coalesce(reach, F.col("cs"))), F.col("ce")))
-    covered = clipped.select("work_date", "emp_empl_no", gained.alias("g")).groupBy("work_date", "emp_empl_no").agg(
+    pieces = clipped.select(
+        "work_date", "emp_empl_no", "cs", "ce", F.explode(interval_hours(F.col("cs"), F.col("ce"))).alias("hour")
+    ).select(
+        "work_date",
+        "emp_empl_no",
+        "hour",
+        F.greatest("cs", "hour").alias("ps"),
+        F.least("ce", F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("pe"),
+    ).where(F.col("pe") > F.col("ps"))
+    w = Window.partitionBy("work_date", "emp_empl_no", "hour").orderBy("ps", "pe").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    reach = F.max("pe").over(w)
+    gained = F.greatest(F.lit(0), micros_between(F.greatest(F.col("ps"), F.coalesce(reach, F.col("ps"))), F.col("pe")))
+    covered = pieces.select("work_date", "emp_empl_no", gained.alias("g")).groupBy("work_date", "emp_empl_no").agg(
         F.sum("g").alias("covered")
     )
     out = span.join(covered, ["work_date", "emp_empl_no"], "left")
