@@ -25,7 +25,7 @@ def stop_event_extract(spark: SparkSession, tables_dir: str, start=None, end=Non
 def write_stop_extract(
     spark: SparkSession, tables_dir: str, path: str, run_date, start=None, end=None
 ) -> str:
-    """Write the extract of [start, end] as one CSV under ``path/run_date=<run_date>/``."""
+    """Write the extract of [start, end] as CSV part files under ``path/run_date=<run_date>/``."""
     return write_csv_extract(stop_event_extract(spark, tables_dir, start, end), path, run_date=run_date)
 
 
@@ -74,12 +74,12 @@ def stop_visits_day_slice(
 def fleet_vehicle_register(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the fourteen-column register as a CSV extract and return the register rows."""
     reg = fleet.vehicle_register(Tables(spark, tables_dir).fleet_register)
-    write_csv_extract(reg, out_path or scratch_path(spark, "fleet-register"))
+    write_csv_extract(reg, out_path or scratch_path(spark, "fleet-register"), single_file=True)
     return reg
 
 
 def line_snapshot(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Write every line version as a CSV snapshot and return the rows."""
     lines = snapshots.line_snapshot(Tables(spark, tables_dir).network_names)
-    write_csv_extract(lines, out_path or scratch_path(spark, "line-snapshot"))
+    write_csv_extract(lines, out_path or scratch_path(spark, "line-snapshot"), single_file=True)
     return lines

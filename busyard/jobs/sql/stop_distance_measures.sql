@@ -11,8 +11,8 @@ WITH j AS (
 SELECT opd_date, event_trip, event_no, employee_id,
   CAST(round(round(CAST(nom_meter_pattern - sum(nom_meters) OVER wd AS DECIMAL(20,0)) * 0.00062137141096, 4), 2) AS DOUBLE) AS pattern_distance,
   CAST(round(round(CAST(max(meters) OVER wa - min(meters) OVER wa AS DECIMAL(20,0)) * 0.00062137141096, 4), 2) AS DOUBLE) AS train_mileage,
-  round(round(sqrt(((plan_lat - obs_lat) * 69.0480145683935 * 5280) * ((plan_lat - obs_lat) * 69.0480145683935 * 5280)
-    + ((plan_lon - obs_lon) * 48.9928411637813 * 5280) * ((plan_lon - obs_lon) * 48.9928411637813 * 5280)), 6), 2) AS location_distance
+  CAST(round(CAST(round(sqrt(((plan_lat - obs_lat) * 69.0480145683935 * 5280) * ((plan_lat - obs_lat) * 69.0480145683935 * 5280)
+    + ((plan_lon - obs_lon) * 48.9928411637813 * 5280) * ((plan_lon - obs_lon) * 48.9928411637813 * 5280)), 6) AS DECIMAL(24,6)), 2) AS DOUBLE) AS location_distance
 FROM j
 WINDOW wd AS (PARTITION BY opd_date, event_trip ORDER BY event_no DESC),
        wa AS (PARTITION BY opd_date, event_trip ORDER BY event_no)

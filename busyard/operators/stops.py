@@ -269,9 +269,9 @@ def stop_distance_measures(
         "employee_id",
         miles_2dp(F.col("nom_meter_pattern") - dist_left).alias("pattern_distance"),
         miles_2dp(F.max("meters").over(w_asc) - F.min("meters").over(w_asc)).alias("train_mileage"),
-        F.round(F.round(stop_offset_feet("plan_lat", "plan_lon", "obs_lat", "obs_lon"), 6), 2).alias(
-            "location_distance"
-        ),
+        F.round(F.round(stop_offset_feet("plan_lat", "plan_lon", "obs_lat", "obs_lon"), 6).cast("decimal(24,6)"), 2)
+        .cast("double")
+        .alias("location_distance"),
     )
 
 

@@ -24,5 +24,5 @@ def snapshot_table(
     rows = lookup_rows(source, equals, columns)
     if limit is not None:
         rows = (rows.orderBy(*order_by) if order_by else rows).limit(limit)
-    write_csv_extract(rows, path)
+    write_csv_extract(rows, path, single_file=True)
     return rows
