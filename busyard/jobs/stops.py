@@ -162,3 +162,12 @@ def employee_lookup(spark: SparkSession, tables_dir: str, emp_empl_no: str | Non
 def trip_pattern_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return stops.trip_pattern_mismatch(t.stop_visits, t.trips)
+
+
+def duplicate_operator_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ridership.duplicate_operator_departures(Tables(spark, tables_dir).stop_operators)
+
+
+def stops_without_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ridership.stops_without_readings(t.stop_visits, t.stop_sensors)

@@ -181,3 +181,31 @@ def late_sensor_uploads(stop_sensors: DataFrame, lag_days: int = 5, cutoff_time:
         F.count("*").alias("events"), F.count_if("late").alias("late"), F.count_if("revised").alias("revised")
     )
     return out.withColumn("late_share", F.col("late") / F.col("events"))
+
+
+def duplicate_operator_departures(stop_operators: DataFrame) -> DataFrame:
+    """Departures logged under more than one operator badge.
+
+    The stop extract joins operators before its trip sums, so each extra
+    badge counts the departure's stop again; this lists them for correction.
+    """
+    rows = stop_operators.where(F.col("employee_id").isNotNull()).select(
+        "opd_date", "event_no_trip", "act_dep_time", "employee_id"
+    ).distinct()
+    return (
+        rows.groupBy("opd_date", "event_no_trip", "act_dep_time")
+        .agg(F.count("*").alias("operators"), F.array_sort(F.collect_list("employee_id")).alias("employee_ids"))
+        .where(F.col("operators") > 1)
+    )
+
+
+def stops_without_readings(stop_visits: DataFrame, stop_sensors: DataFrame) -> DataFrame:
+    """Per service day: stop events with no sensor reading at all, which drop out of mileage and the extract."""
+    events = distinct_stops(stop_visits, by=("opd_date", "event_no")).select("opd_date", "event_no")
+    readings = stop_sensors.select("opd_date", "event_no").distinct()
+    missing = events.join(readings, ["opd_date", "event_no"], "left_anti")
+    per_day = events.groupBy("opd_date").agg(F.count("*").alias("events"))
+    miss = missing.groupBy("opd_date").agg(F.count("*").alias("without_reading"))
+    return per_day.join(miss, "opd_date").select(
+        "opd_date", "events", "without_reading", (F.col("without_reading") / F.col("events")).alias("share")
+    )
