@@ -141,7 +141,7 @@ def _apply(vec: DataFrame, mat: DataFrame) -> DataFrame:
 
 
 def transfer_hub_rank(
-    stop_visits: DataFrame, damping: float = 0.85, tol: float = 1e-9, block: int = 4, max_blocks: int = 500
+    stop_visits: DataFrame, damping: float = 0.85, tol: float = 1e-7, block: int = 4, max_blocks: int = 500
 ) -> DataFrame:
     """PageRank of stop points over observed consecutive-stop movements (weighted edges).
 
