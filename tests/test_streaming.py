@@ -60,3 +60,57 @@ def test_file_lines_keep_order_and_blank_lines(spark):
     assert [r.line_no for r in rows] == [1, 2, 3, 4, 5]
     assert rows[1].line == "RIH,Vehicle Number,Odometer,Total Fuel,Date"
     assert rows[3].line == "" and rows[4].line == ""
+
+
+def test_stop_extract_stream_restart_writes_each_settled_day_once(spark, sf001, scratch):
+    import datetime as dt
+
+    from busyard.jobs.extract import stop_event_extract
+    from busyard.streaming import stop_extract_stream as ses
+
+    sensors = spark.read.schema(STOP_SENSORS).parquet(f"{sf001}/stop_sensors.parquet")
+    # Land the readings in arrival order in three files; the stream restarts from its checkpoint after the first.
+    cut1, cut2 = dt.datetime(2023, 12, 1), dt.datetime(2024, 1, 15)
+    parts = [F.col("received_at") < cut1, (F.col("received_at") >= cut1) & (F.col("received_at") < cut2),
+             F.col("received_at") >= cut2]
+    out, ck, src = f"{scratch}/out", f"{scratch}/ck", f"{scratch}/in"
+    sensors.where(parts[0]).coalesce(1).write.mode("append").parquet(src)
+    ses.run_stop_extract_stream(spark, sf001, src, out, ck)
+    first = ses.read_stream_extract(spark, out).select("SERVICE_DATE").distinct().count()
+    for cond in parts[1:]:
+        sensors.where(cond).coalesce(1).write.mode("append").parquet(src)
+    ses.run_stop_extract_stream(spark, sf001, src, out, ck, files_per_batch=1)
+    written = ses.read_stream_extract(spark, out)
+    clock = sensors.agg(F.max("received_at")).first()[0]
+    settled_until = (clock - dt.timedelta(hours=6, minutes=8)).date() - dt.timedelta(days=5)
+    batch = stop_event_extract(spark, sf001).where(F.col("SERVICE_DATE") <= F.lit(settled_until))
+    assert first > 0
+    got = sorted(map(tuple, written.drop("run_date").collect()), key=repr)
+    want = sorted(map(tuple, batch.collect()), key=repr)
+    assert got == want
+
+
+def test_payroll_range_equals_union_of_days(spark, sf001):
+    import datetime as dt
+
+    from busyard.jobs.payroll import payroll_time_blocks
+
+    days = [dt.date(2024, 1, 5), dt.date(2024, 1, 6), dt.date(2024, 1, 7)]
+    whole = sorted(map(tuple, payroll_time_blocks(spark, sf001, days[0], days[-1]).collect()), key=repr)
+    parts = []
+    for d in days:
+        parts += list(map(tuple, payroll_time_blocks(spark, sf001, d, d).collect()))
+    assert whole == sorted(parts, key=repr)
+
+
+def test_payroll_backfill_rerun_replaces_only_its_day(spark, sf001, scratch):
+    import datetime as dt
+
+    from busyard.jobs.payroll import payroll_blocks_backfill
+
+    path = f"{scratch}/blocks"
+    first = payroll_blocks_backfill(spark, sf001, dt.date(2024, 1, 5), dt.date(2024, 1, 7), out_path=path)
+    before = sorted(map(tuple, first.collect()), key=repr)
+    again = payroll_blocks_backfill(spark, sf001, dt.date(2024, 1, 6), dt.date(2024, 1, 6), out_path=path)
+    after = sorted(map(tuple, again.collect()), key=repr)
+    assert after == before
