@@ -43,3 +43,17 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_trip_mileage_starts_at_zero_and_never_falls(spark, sf001):
+    from busyard.jobs.stops import in_service_stop_mileage
+
+    rows = in_service_stop_mileage(spark, sf001).select("opd_date", "event_trip", "event_no", "train_mileage").collect()
+    trips: dict = {}
+    for r in rows:
+        trips.setdefault((r.opd_date, r.event_trip), []).append((r.event_no, r.train_mileage))
+    assert trips
+    for stops_of_trip in trips.values():
+        miles = [m for _, m in sorted(stops_of_trip)]
+        assert miles[0] == 0.0
+        assert all(a <= b for a, b in zip(miles, miles[1:]))
