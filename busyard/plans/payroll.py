@@ -77,7 +77,9 @@ def costed_blocks(
     null_ts = F.lit(None).cast("timestamp_ntz")
     first_in = bounds.select(*BLOCK_KEY, F.col("first_in").alias("block_in"), null_ts.alias("block_out"), "mode", "cost_center")
     last_out = bounds.select(*BLOCK_KEY, null_ts.alias("block_in"), F.col("last_out").alias("block_out"), "mode", "cost_center")
-    blocks = first_in.unionByName(labor_blocks).unionByName(last_out).distinct()
+    # One shuffle by (day, employee): the duplicate removal, every block window
+    # below and the numbering all reuse this partitioning.
+    blocks = first_in.unionByName(labor_blocks).unionByName(last_out).repartition(*BLOCK_KEY).distinct()
 
     by_out = Window.partitionBy(*BLOCK_KEY).orderBy(
         F.col("block_out").asc_nulls_first(), F.col("block_in").desc_nulls_last(),
