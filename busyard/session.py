@@ -15,6 +15,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Runtime (measured) broadcast limit: only sides whose shuffle output is
+    # known to be small are broadcast; larger ones stay sort-merge joins.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
     # Streaming de-duplication keeps one key per stop event; RocksDB keeps
     # that state on local disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass":

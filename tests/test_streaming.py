@@ -114,3 +114,20 @@ def test_payroll_backfill_rerun_replaces_only_its_day(spark, sf001, scratch):
     again = payroll_blocks_backfill(spark, sf001, dt.date(2024, 1, 6), dt.date(2024, 1, 6), out_path=path)
     after = sorted(map(tuple, again.collect()), key=repr)
     assert after == before
+
+
+def test_boardings_stream_with_generous_watermark_matches_exact(spark, sf001, scratch):
+    visits = spark.read.schema(STOP_VISITS).parquet(f"{sf001}/stop_visits.parquet")
+    split_into_files(spark, visits, f"{scratch}/in", 3)
+    out, ck = f"{scratch}/table", f"{scratch}/ck"
+    boardings.run_stop_boardings_stream(spark, f"{scratch}/in", out, ck, files_per_batch=1, lateness_days=400)
+    got = sorted(map(tuple, boardings.read_boardings(spark, out).collect()))
+    want = sorted(
+        map(
+            tuple,
+            visits.dropDuplicates(["event_no"]).groupBy("opd_date", "point_id").agg(
+                F.count("*").alias("events"), F.sum("psngr_in").alias("boardings"), F.sum("psngr_out").alias("alightings")
+            ).collect(),
+        )
+    )
+    assert got == want
