@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from busyard.functions.measures import vehicle_number
@@ -20,7 +20,7 @@ def vehicle_register(fleet_register: DataFrame) -> DataFrame:
     return fleet_register.select(*REGISTER_COLUMNS)
 
 
-def register_effective_on(register: DataFrame, day_col) -> F.Column:
+def register_effective_on(register: DataFrame, day_col: Column) -> Column:
     """Register row in force on a day (``effective_to`` NULL means still current)."""
     return (register["effective_from"] <= day_col) & (
         register["effective_to"].isNull() | (day_col <= register["effective_to"])
