@@ -47,22 +47,32 @@ def _in_range(day: Column, start, end) -> Column:
     return cond
 
 
-def _owning_days(anchor: Column) -> Column:
-    """Days D with anchor in [D, D+1 day]: the anchor's date, and the day before when it is exactly midnight."""
+def _owning_days(anchor: Column, half_open: bool = False) -> Column:
+    """Days D with anchor in [D, D+1 day]: the anchor's date, and the day before when it is exactly midnight.
+
+    With ``half_open`` the window is [D, D+1 day) and only the anchor's date owns it.
+    """
     d = F.to_date(anchor)
+    if half_open:
+        return F.array(d)
     return F.array(d, F.when(anchor == day_start(d), F.date_sub(d, 1)))
 
 
-def shift_day_assignment(punches: DataFrame, start=None, end=None, shift_hours: float = SHIFT_HOURS) -> DataFrame:
+def shift_day_assignment(
+    punches: DataFrame, start=None, end=None, shift_hours: float = SHIFT_HOURS, half_open: bool = False
+) -> DataFrame:
     """Punches assigned to payroll days, missing ends completed with a fixed-length shift.
 
     Returns work_date, emp_empl_no, shift_in, shift_out, missed_clockin and
-    missed_clockout (0/1).  Rows with neither time belong to no day.
+    missed_clockout (0/1).  Rows with neither time belong to no day.  By
+    default the day bounds are inclusive at both ends, as the payroll
+    source computes them, so a clock-in at exactly midnight belongs to two
+    days; ``half_open=True`` gives it to the later day only.
     """
     cin, cout = F.col("datetime_in"), F.col("datetime_out")
     days = (
-        F.when(cin.isNotNull(), _owning_days(cin))
-        .when(cout.isNotNull(), _owning_days(shift_time(cout, hours=-shift_hours)))
+        F.when(cin.isNotNull(), _owning_days(cin, half_open))
+        .when(cout.isNotNull(), _owning_days(shift_time(cout, hours=-shift_hours), half_open))
         .otherwise(F.array().cast("array<date>"))
     )
     exploded = punches.select("*", F.explode(days).alias("work_date")).where(F.col("work_date").isNotNull())

@@ -216,3 +216,19 @@ def test_stop_range_equals_union_of_days(spark, sf001):
     for d in days:
         parts += list(map(tuple, stop_event_extract(spark, sf001, d, d).collect()))
     assert whole == sorted(parts)
+
+
+def test_midnight_clock_in_belongs_to_two_days_unless_half_open(spark):
+    from busyard.operators.timekeeping import shift_day_assignment
+
+    punches = frame(spark, schemas.CLOCK_PUNCHES, [
+        dict(emp_empl_no="0042", datetime_in=dt.datetime(2024, 1, 9, 0, 0), datetime_out=dt.datetime(2024, 1, 9, 8, 0)),
+        dict(emp_empl_no="0042", datetime_in=None, datetime_out=dt.datetime(2024, 1, 10, 8, 0)),
+        dict(emp_empl_no="0042", datetime_in=None, datetime_out=None),
+    ])
+    both = sorted((r.work_date, r.missed_clockin) for r in shift_day_assignment(punches).collect())
+    assert both == [(dt.date(2024, 1, 8), 0), (dt.date(2024, 1, 9), 0), (dt.date(2024, 1, 9), 1), (dt.date(2024, 1, 10), 1)]
+    half = sorted((r.work_date, r.missed_clockin) for r in shift_day_assignment(punches, half_open=True).collect())
+    assert half == [(dt.date(2024, 1, 9), 0), (dt.date(2024, 1, 10), 1)]
+    eight_and_half = shift_day_assignment(punches, shift_hours=8.5).where("missed_clockin = 1").first()
+    assert eight_and_half.shift_in == dt.datetime(2024, 1, 9, 23, 30)
