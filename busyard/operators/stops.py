@@ -368,28 +368,25 @@ def apc_imputed_counts(
     rule as inconsistent with federal ridership reporting; it is kept for
     comparison and is not part of the stop extract.
     """
-    stops = distinct_stops(stop_visits)
+    readings = latest_readings(stop_sensors).select("opd_date", "event_no", "meters")
+    stops = distinct_stops(stop_visits, by=("opd_date", "event_no")).join(readings, ["opd_date", "event_no"], "left")
     svc = trip_rows(trips.where(F.col("trip_role") == "S")).select("opd_date", "event_trip", "line_id")
     stops = stops.join(svc, list(TRIP_KEY))
-    readings = latest_readings(stop_sensors).select("opd_date", "event_no", "meters")
-    with_reading = stops.join(readings, ["opd_date", "event_no"])
-    w = trip_window().orderBy("event_no")
-    pm = (
-        with_reading.select(
-            *TRIP_KEY,
-            (meters_to_miles(F.lead("meters").over(w) - F.col("meters"), 4) * F.col("load").cast("decimal(20,0)")).alias("pm"),
-        )
-        .groupBy(*TRIP_KEY)
-        .agg(F.sum("pm").alias("pm"))
-    )
-    totals = stops.groupBy(*TRIP_KEY).agg(F.sum("psngr_in").alias("B"), F.sum("psngr_out").alias("A"))
-    q = totals.join(pm, list(TRIP_KEY), "left").select(
-        *TRIP_KEY,
-        F.when(
-            ((F.col("pm") > 0) & ((F.col("A") > 0) | (F.col("B") > 0))) | (F.col("B") == 0), F.lit(1)
-        ).otherwise(F.lit(0)).alias("qualified"),
+    # One pass per trip: the next stop that has a reading is the first non-NULL
+    # odometer after this row; stops without a reading add no passenger miles.
+    trip = trip_window()
+    later = trip.orderBy("event_no").rowsBetween(1, Window.unboundedFollowing)
+    next_meters = F.first("meters", ignorenulls=True).over(later)
+    pm_row = F.when(
+        F.col("meters").isNotNull(),
+        meters_to_miles(next_meters - F.col("meters"), 4) * F.col("load").cast("decimal(20,0)"),
     )
-    rows = valid_time_join(stops.join(q, list(TRIP_KEY)), line_versions(network_names), "line_id", "line_id")
+    with_pm = stops.withColumn("pm_row", pm_row)
+    pm = F.sum("pm_row").over(trip)
+    b_sum, a_sum = F.sum("psngr_in").over(trip), F.sum("psngr_out").over(trip)
+    qualified = F.when(((pm > 0) & ((a_sum > 0) | (b_sum > 0))) | (b_sum == 0), F.lit(1)).otherwise(F.lit(0))
+    q = with_pm.withColumn("qualified", qualified).drop("pm_row", "meters")
+    rows = valid_time_join(q, line_versions(network_names), "line_id", "line_id")
     g = Window.partitionBy("opd_date", "route", "point_id")
     q_sum = F.sum("qualified").over(g)
 
