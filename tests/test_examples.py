@@ -232,3 +232,24 @@ def test_midnight_clock_in_belongs_to_two_days_unless_half_open(spark):
     assert half == [(dt.date(2024, 1, 9), 0), (dt.date(2024, 1, 10), 1)]
     eight_and_half = shift_day_assignment(punches, shift_hours=8.5).where("missed_clockin = 1").first()
     assert eight_and_half.shift_in == dt.datetime(2024, 1, 9, 23, 30)
+
+
+def test_every_workbook_parses_and_counts_its_tickets(spark, sf001, scratch):
+    import os
+
+    from busyard.jobs.fuel import fuel_ticket_cleaning, fuel_workbook_render
+
+    fuel_workbook_render(spark, sf001, out_path=f"{scratch}/wb")
+    tickets = {}
+    for r in fuel_ticket_cleaning(spark, sf001).collect():
+        tickets[r.file_name] = tickets.get(r.file_name, 0) + 1
+    ns = {"ss": "urn:schemas-microsoft-com:office:spreadsheet"}
+    folders = [d for d in os.listdir(f"{scratch}/wb") if d.startswith("file_name=")]
+    assert folders
+    for folder in folders:
+        name = folder.split("=", 1)[1]
+        text = "\n".join(r.value for r in spark.read.text(f"{scratch}/wb/{folder}").collect())
+        table = ET.fromstring(text).findall("ss:Worksheet", ns)[1].find("ss:Table", ns)
+        rows = table.findall("ss:Row", ns)
+        assert len(rows) == tickets.get(name, 0) + 1
+        assert table.get("{urn:schemas-microsoft-com:office:spreadsheet}ExpandedRowCount") == str(len(rows))
