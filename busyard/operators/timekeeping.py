@@ -3,15 +3,18 @@
 Day ownership.  Payroll day D owns a punch whose clock-in lies in
 [D 00:00, D+1 00:00], or, without a clock-in, whose clock-out lies in
 [D 08:00, D+1 08:00]; both ends are inclusive, so a clock-in at exactly
-midnight belongs to two days.  Instead of scanning a calendar, each punch
-computes the (at most two) days that own it and is exploded to them, so any
-range of days is one job and a range equals the union of its single days.
+midnight belongs to two days (``half_open=True`` gives it to one).
+Instead of scanning a calendar, each punch computes the (at most two) days
+that own it and is exploded to them, so any range of days is one job and a
+range equals the union of its single days.
 
 Interval joins.  Labor is matched to shifts of the same employee.  Joining
 on the employee alone would compare every shift with the employee's whole
 history (and one busy employee could hold a third of all rows), so shifts
 are exploded to the calendar days they span and the join key is
 (employee, day of the labor's date); the interval test is a residual filter.
+Overlapping labor lines and covered shift time go one step finer and work
+per (employee, clock hour).
 """
 
 from __future__ import annotations
