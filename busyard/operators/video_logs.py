@@ -58,7 +58,8 @@ def event_log_page(events: DataFrame, since: int = EVENT_LOG_SINCE, offset: int
 
 def clips_for_events(clips: DataFrame, events: DataFrame) -> DataFrame:
     """All clips attached to the listed event-log entries, newest clip first."""
-    return clips.join(events.select("event_log_id"), "event_log_id", "left_semi").orderBy(F.desc("clip_id"))
+    listed = clips.join(events.select("event_log_id"), "event_log_id", "left_semi")
+    return listed.select(*clips.columns).orderBy(F.desc("clip_id"))
 
 
 def clip_statuses(statuses: DataFrame, clip_ids: DataFrame) -> DataFrame:
