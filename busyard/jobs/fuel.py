@@ -10,13 +10,35 @@ from busyard.sources.tables import Tables
 from busyard.sources.workbook import workbook_fragments, write_xml_workbooks
 
 
-def ticket_csv_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fuel.ticket_csv_parse(Tables(spark, tables_dir).fuel_ticket_lines)
+def write_quarantine(quarantine: DataFrame, path: str) -> None:
+    """Rejected records, one folder per source file, replaced per file on rerun."""
+    (
+        quarantine.repartition("file_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("file_name").parquet(path)
+    )
 
 
-def fuel_ticket_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ticket_csv_parse(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Typed records of every landed copy; rejected records are written to ``out_path/quarantine``."""
+    lines = Tables(spark, tables_dir).fuel_ticket_lines
+    out = out_path or scratch_path(spark, "ticket-parse")
+    write_quarantine(fuel.ticket_quarantine(lines, check_date=False), f"{out}/quarantine")
+    return fuel.ticket_csv_parse(lines)
+
+
+def fuel_ticket_cleaning(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Upload-ready tickets of each file's first copy.
+
+    Also writes, under ``out_path`` (a fresh folder by default), the
+    quarantined records of those copies and one loader workbook per file.
+    """
     t = Tables(spark, tables_dir)
-    return fuel.upload_rows(fuel.clean_tickets(t.fuel_ticket_lines, t.equipment))
+    first = fuel.earliest_copies(t.fuel_ticket_lines)
+    rows = fuel.upload_rows(fuel.clean_tickets(t.fuel_ticket_lines, t.equipment))
+    out = out_path or scratch_path(spark, "fuel-cleaning")
+    write_quarantine(fuel.ticket_quarantine(first), f"{out}/quarantine")
+    write_xml_workbooks(workbook_fragments(rows, first.select("file_name").distinct()), f"{out}/workbooks")
+    return rows
 
 
 def fuel_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from busyard.operators import timekeeping as tk
 from busyard.plans import payroll
 from busyard.session import scratch_path
-from busyard.sources.csv import write_daily_csv
+from busyard.sources.csv import write_csv_extract, write_daily_csv
 from busyard.sources.tables import Tables
 
 
@@ -16,8 +16,18 @@ def shift_day_assignment(spark: SparkSession, tables_dir: str, start=None, end=N
     return tk.shift_day_assignment(Tables(spark, tables_dir).clock_punches, start, end)
 
 
-def missed_punch_report(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
-    return tk.missed_punch_report(Tables(spark, tables_dir).clock_punches, start, end)
+def missed_punch_report(
+    spark: SparkSession, tables_dir: str, start=None, end=None, out_path: str | None = None
+) -> DataFrame:
+    """Owned and missed punches per employee and payroll day.
+
+    Punch rows with neither time belong to no day; their count per employee
+    is written apart, as CSV under ``out_path/punches_without_times``.
+    """
+    punches = Tables(spark, tables_dir).clock_punches
+    out = out_path or scratch_path(spark, "missed-punches")
+    write_csv_extract(tk.punches_without_times(punches), f"{out}/punches_without_times", single_file=True)
+    return tk.missed_punch_report(punches, start, end)
 
 
 def shift_boundary_blocks(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:

@@ -253,3 +253,25 @@ def test_every_workbook_parses_and_counts_its_tickets(spark, sf001, scratch):
         rows = table.findall("ss:Row", ns)
         assert len(rows) == tickets.get(name, 0) + 1
         assert table.get("{urn:schemas-microsoft-com:office:spreadsheet}ExpandedRowCount") == str(len(rows))
+
+
+def test_cleaning_and_punch_jobs_write_their_side_outputs(spark, sf001, scratch):
+    import os
+
+    from busyard.jobs.fuel import fuel_ticket_cleaning, fuel_ticket_quarantine, ticket_csv_parse
+    from busyard.jobs.payroll import missed_punch_report, punches_without_times
+
+    fuel_ticket_cleaning(spark, sf001, out_path=f"{scratch}/clean").count()
+    lines = spark.read.schema(schemas.FUEL_TICKET_LINES).parquet(f"{sf001}/fuel_ticket_lines.parquet")
+    files = {r.file_name for r in lines.select("file_name").distinct().collect()}
+    assert {d.split("=", 1)[1] for d in os.listdir(f"{scratch}/clean/workbooks") if "=" in d} == files
+    q_schema = "landed_at timestamp_ntz, line_no long, line string, reason string, file_name string"
+    first_q = spark.read.schema(q_schema).parquet(f"{scratch}/clean/quarantine")
+    all_q = fuel_ticket_quarantine(spark, sf001)
+    assert first_q.count() <= all_q.count()
+    ticket_csv_parse(spark, sf001, out_path=f"{scratch}/parse").count()
+    parse_q = spark.read.schema(q_schema).parquet(f"{scratch}/parse/quarantine")
+    assert parse_q.where("reason = 'date_unparseable'").count() == 0
+    missed_punch_report(spark, sf001, out_path=f"{scratch}/punch").count()
+    apart = spark.read.option("header", "true").csv(f"{scratch}/punch/punches_without_times")
+    assert apart.count() == punches_without_times(spark, sf001).count()
