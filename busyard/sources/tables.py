@@ -6,8 +6,6 @@ pushdown reach the Parquet scan, and later operators see stable types.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from busyard import schemas
@@ -31,7 +29,3 @@ class Tables:
             self.__dict__[name] = df
             return df
         raise AttributeError(name)
-
-    @cached_property
-    def names(self) -> list[str]:
-        return sorted(schemas.TABLES)
