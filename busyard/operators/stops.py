@@ -275,18 +275,37 @@ def stop_distance_measures(
     )
 
 
-def stop_headways(stop_visits: DataFrame, trips: DataFrame) -> DataFrame:
-    """Seconds since the previous departure of the same line and direction from the same point that day."""
-    rows = with_trips(distinct_stops(stop_visits), trips.where(F.col("trip_role") == "S"))
-    w = Window.partitionBy("opd_date", "line_id", "direction", "point_id").orderBy("act_dep_time", "event_no")
-    return rows.select(
-        "opd_date",
-        "line_id",
-        "direction",
-        "point_id",
+def stop_headways(stop_visits: DataFrame, trips: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Seconds since the previous departure of the same line and direction from the same point that day.
+
+    A busy point can hold a large share of all departures, so the ordered
+    scan is cut into clock-hour buckets: inside a bucket ``lag`` finds the
+    previous departure; the first departure of a bucket takes the last
+    departure of the nearest earlier non-empty bucket, found on a small
+    per-bucket table.  No window partition holds more than one hour of one
+    point's departures.
+    """
+    group = ["opd_date", "line_id", "direction", "point_id"]
+    rows = with_trips(distinct_stops(stop_visits), trips.where(F.col("trip_role") == "S")).select(
+        *group, "event_no", "act_dep_time", F.floor(F.col("act_dep_time") / bucket_seconds).alias("bucket")
+    )
+    in_bucket = Window.partitionBy(*group, "bucket").orderBy("act_dep_time", "event_no")
+    rows = rows.withColumn("prev_in_bucket", F.lag("act_dep_time").over(in_bucket))
+    last = rows.groupBy(*group, "bucket").agg(
+        F.max(F.struct("act_dep_time", "event_no")).getField("act_dep_time").alias("bucket_last")
+    )
+    earlier = Window.partitionBy(*group).orderBy("bucket")
+    carried = last.select(
+        *[F.col(c).alias(f"k_{c}") for c in [*group, "bucket"]], F.lag("bucket_last").over(earlier).alias("carried")
+    )
+    # A NULL direction is its own group: join with null-safe equality.
+    cond = [F.col(c).eqNullSafe(F.col(f"k_{c}")) for c in group] + [F.col("bucket") == F.col("k_bucket")]
+    joined = rows.join(carried, cond).select(*group, "event_no", "act_dep_time", "prev_in_bucket", "carried")
+    return joined.select(
+        *group,
         "event_no",
         "act_dep_time",
-        (F.col("act_dep_time") - F.lag("act_dep_time").over(w)).alias("headway"),
+        (F.col("act_dep_time") - F.coalesce("prev_in_bucket", "carried")).alias("headway"),
     )
 
 
@@ -387,11 +406,20 @@ def apc_imputed_counts(
     qualified = F.when(((pm > 0) & ((a_sum > 0) | (b_sum > 0))) | (b_sum == 0), F.lit(1)).otherwise(F.lit(0))
     q = with_pm.withColumn("qualified", qualified).drop("pm_row", "meters")
     rows = valid_time_join(q, line_versions(network_names), "line_id", "line_id")
-    g = Window.partitionBy("opd_date", "route", "point_id")
-    q_sum = F.sum("qualified").over(g)
+    # Group sums as a partial aggregate joined back (not a window), so a hot
+    # stop point is combined map-side and its join partition can be split.
+    group = ["opd_date", "route", "point_id"]
+    sums = rows.groupBy(*group).agg(
+        F.sum("qualified").alias("q_sum"),
+        F.sum(F.col("psngr_in") * F.col("qualified")).alias("in_q"),
+        F.sum(F.col("psngr_out") * F.col("qualified")).alias("out_q"),
+    )
+    rows = rows.join(sums, group)
+    q_sum = F.col("q_sum")
 
     def impute(c: str) -> Column:
-        avg = F.sum(F.col(c) * F.col("qualified")).over(g).cast("decimal(20,0)") / q_sum.cast("decimal(20,0)")
+        weighted = F.col("in_q" if c == "psngr_in" else "out_q")
+        avg = weighted.cast("decimal(20,0)") / q_sum.cast("decimal(20,0)")
         return (
             F.when(F.col("qualified") == 1, F.col(c))
             .when(q_sum == 0, F.lit(0).cast("long"))

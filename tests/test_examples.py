@@ -275,3 +275,22 @@ def test_cleaning_and_punch_jobs_write_their_side_outputs(spark, sf001, scratch)
     missed_punch_report(spark, sf001, out_path=f"{scratch}/punch").count()
     apart = spark.read.option("header", "true").csv(f"{scratch}/punch/punches_without_times")
     assert apart.count() == punches_without_times(spark, sf001).count()
+
+
+def test_headways_carry_across_empty_hours_and_null_direction(spark):
+    from busyard.operators.stops import stop_headways
+
+    day = dt.date(2024, 1, 9)
+    base = dict(opd_date=day, act_arr_time=0, act_dwelltime=0, load=0, psngr_in=0, psngr_out=0, point_id=5)
+    visits = frame(spark, schemas.STOP_VISITS, [
+        dict(base, event_no=1, event_trip=1, act_dep_time=3000),
+        dict(base, event_no=2, event_trip=2, act_dep_time=3000),
+        dict(base, event_no=3, event_trip=3, act_dep_time=9000),
+        dict(base, event_no=4, event_trip=4, act_dep_time=90000),
+        dict(base, event_no=5, event_trip=5, act_dep_time=4000),
+    ])
+    trip = dict(opd_date=day, line_id=7, trip_role="S", direction="NB", time_grp_id=1, vehicle_id=1, daytype_name="Weekday",
+                week_day_name="Tuesday", day_of_week=2, point_id_dep=5, point_id_end=6, block_name="1", nom_dep_time=0)
+    trips = frame(spark, schemas.TRIPS, [dict(trip, event_no=i) for i in (1, 2, 3, 4)] + [dict(trip, event_no=5, direction=None)])
+    got = {r.event_no: r.headway for r in stop_headways(visits, trips).collect()}
+    assert got == {1: None, 2: 0, 3: 6000, 4: 81000, 5: None}
