@@ -16,12 +16,14 @@ Steps (all keyed by payroll day, so a date range is one job):
    in the source system); gaps between labor lines stay open;
 5. drop empty blocks, pull an end back one minute where it meets the next
    block's start, number the blocks, print times with the zone offset;
+   steps 4 and 5 use aggregates and clock-hour buckets instead of windows
+   over a whole employee-day, so one busy employee cannot load one task;
 6. lay the rows out in the 47-column payroll import format.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from busyard.functions.calendar import iso_local, shift_time
@@ -77,26 +79,94 @@ def costed_blocks(
     null_ts = F.lit(None).cast("timestamp_ntz")
     first_in = bounds.select(*BLOCK_KEY, F.col("first_in").alias("block_in"), null_ts.alias("block_out"), "mode", "cost_center")
     last_out = bounds.select(*BLOCK_KEY, null_ts.alias("block_in"), F.col("last_out").alias("block_out"), "mode", "cost_center")
-    # One shuffle by (day, employee): the duplicate removal, every block window
-    # below and the numbering all reuse this partitioning.
-    blocks = first_in.unionByName(labor_blocks).unionByName(last_out).repartition(*BLOCK_KEY).distinct()
+    blocks = first_in.unionByName(labor_blocks).unionByName(last_out).distinct()
+    return close_open_blocks(blocks).where(F.col("block_in") != F.col("block_out"))
 
-    by_out = Window.partitionBy(*BLOCK_KEY).orderBy(
-        F.col("block_out").asc_nulls_first(), F.col("block_in").desc_nulls_last(),
-        F.col("mode").asc_nulls_first(), F.col("cost_center").asc_nulls_first(),
+
+def _micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp (no time zone)."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+
+
+def _asc(name: str) -> list[Column]:
+    """Sort-key fields for ``name`` ascending with NULL first."""
+    return [F.col(name).isNotNull().alias(f"{name}_set"), F.col(name).alias(name)]
+
+
+def close_open_blocks(blocks: DataFrame) -> DataFrame:
+    """Fill the two open ends of each employee's day from the neighbouring block.
+
+    The clock-in block (no end) ends where the next block by start begins;
+    the clock-out block (no start) starts where the previous block by end
+    ended.  NULL sorts first (descending starts sort NULL last), mode and
+    cost center break ties, and the neighbour's value is read as it was, so
+    gaps between labor lines stay open.  Each employee's day has exactly one
+    block of each kind, so each neighbour is a filtered min or max over a
+    sort-key struct: a partial aggregate keyed by (day, employee), with no
+    window over the whole day.
+    """
+    by_in = F.struct(*_asc("block_in"), *_asc("block_out"), *_asc("mode"), *_asc("cost_center"))
+    start_desc = F.struct(
+        F.col("block_in").isNull().alias("in_missing"), (-_micros(F.col("block_in"))).alias("in_desc")
     )
-    by_in = Window.partitionBy(*BLOCK_KEY).orderBy(
-        F.col("block_in").asc_nulls_first(), F.col("block_out").asc_nulls_first(),
-        F.col("mode").asc_nulls_first(), F.col("cost_center").asc_nulls_first(),
+    by_out = F.struct(*_asc("block_out"), start_desc.alias("in_key"), *_asc("mode"), *_asc("cost_center"))
+    keyed = blocks.withColumn("k_in", by_in).withColumn("k_out", by_out)
+    first = keyed.where(F.col("block_out").isNull() & F.col("block_in").isNotNull()).select(
+        *BLOCK_KEY, F.col("k_in").alias("first_key")
     )
-    closed = blocks.select(
+    last = keyed.where(F.col("block_in").isNull() & F.col("block_out").isNotNull()).select(
+        *BLOCK_KEY, F.col("k_out").alias("last_key")
+    )
+    after_first = (
+        keyed.join(first, BLOCK_KEY)
+        .where(F.col("k_in") > F.col("first_key"))
+        .groupBy(*BLOCK_KEY)
+        .agg(F.min(F.struct("k_in", "block_in")).getField("block_in").alias("first_end"))
+    )
+    before_last = (
+        keyed.join(last, BLOCK_KEY)
+        .where(F.col("k_out") < F.col("last_key"))
+        .groupBy(*BLOCK_KEY)
+        .agg(F.max(F.struct("k_out", "block_out")).getField("block_out").alias("last_start"))
+    )
+    filled = blocks.join(after_first, BLOCK_KEY, "left").join(before_last, BLOCK_KEY, "left")
+    return filled.select(
         *BLOCK_KEY,
-        F.coalesce(F.col("block_in"), F.lag("block_out").over(by_out)).alias("block_in"),
-        F.coalesce(F.col("block_out"), F.lead("block_in").over(by_in)).alias("block_out"),
+        F.coalesce("block_in", "last_start").alias("block_in"),
+        F.coalesce("block_out", "first_end").alias("block_out"),
         "mode",
         "cost_center",
-    ).where(F.col("block_in") != F.col("block_out"))
-    return closed
+    )
+
+
+def _hour(ts: Column) -> Column:
+    return F.floor(_micros(ts) / F.lit(3_600_000_000))
+
+
+def trim_abutting(blocks: DataFrame) -> DataFrame:
+    """End a block one minute early where it meets the start of the next block (ordered by end).
+
+    Blocks are cut into clock hours of their end; inside an hour ``lead``
+    finds the next block, and the last block of an hour looks at the first
+    block of the next non-empty hour, taken from a small per-hour table.
+    """
+    order = [F.col("block_out"), F.col("block_in"), F.col("mode").asc_nulls_first(), F.col("cost_center").asc_nulls_first()]
+    b = blocks.withColumn("out_hour", _hour(F.col("block_out")))
+    in_hour = Window.partitionBy(*BLOCK_KEY, "out_hour").orderBy(*order)
+    b = b.withColumn("next_in", F.lead("block_in").over(in_hour))
+    firsts = b.groupBy(*BLOCK_KEY, "out_hour").agg(
+        F.min(F.struct("block_out", "block_in", *_asc("mode"), *_asc("cost_center"))).getField("block_in").alias("first_in")
+    )
+    carry = firsts.select(
+        *BLOCK_KEY, "out_hour",
+        F.lead("first_in").over(Window.partitionBy(*BLOCK_KEY).orderBy("out_hour")).alias("carried_in"),
+    )
+    b = b.join(carry, [*BLOCK_KEY, "out_hour"])
+    nxt = F.coalesce("next_in", "carried_in")
+    return b.select(
+        *BLOCK_KEY, "block_in", "block_out", "mode", "cost_center",
+        F.when(F.col("block_out") == nxt, shift_time("block_out", minutes=-1)).otherwise(F.col("block_out")).alias("out_final"),
+    )
 
 
 def payroll_time_blocks(
@@ -112,14 +182,7 @@ def payroll_time_blocks(
 ) -> DataFrame:
     """Daily costed payroll blocks in the 47-column import layout (plus ``work_date`` for partitioning)."""
     blocks = costed_blocks(punches, labor, equipment, employees, start, end, shift_hours, week_start)
-    next_start = F.lead("block_in").over(
-        Window.partitionBy(*BLOCK_KEY).orderBy("block_out", "block_in", "mode", "cost_center")
-    )
-    trimmed = blocks.withColumn(
-        "out_final",
-        F.when(F.col("block_out") == next_start, shift_time("block_out", minutes=-1)).otherwise(F.col("block_out")),
-    )
-    numbered = number_blocks(trimmed)
+    numbered = number_blocks(trim_abutting(blocks))
     values = {
         "Spreadsheet Key": F.col("key"),
         "Employee": F.col("emp_empl_no"),
@@ -139,15 +202,28 @@ def payroll_time_blocks(
 def number_blocks(blocks: DataFrame) -> DataFrame:
     """Key 1..n across each day, by employee then block start.
 
-    A single window over the whole day would put every employee's blocks of
-    the day in one task; instead each employee's blocks are numbered in their
-    own partition and shifted by the count of blocks of earlier employees,
-    which is a window over one small row per employee.
+    A single window over the whole day would put every block of the day in
+    one task.  Instead blocks are numbered within (day, employee, clock hour
+    of start) and shifted by the number of blocks in earlier hours of the
+    same employee and of earlier employees of the day; both offsets come
+    from small count tables.
     """
-    per_emp = blocks.groupBy(*BLOCK_KEY).count()
-    offsets = per_emp.select(
+    b = blocks.withColumn("in_hour", _hour(F.col("block_in")))
+    per_hour = b.groupBy(*BLOCK_KEY, "in_hour").count()
+    hour_offset = per_hour.select(
+        *BLOCK_KEY, "in_hour",
+        (F.sum("count").over(Window.partitionBy(*BLOCK_KEY).orderBy("in_hour")) - F.col("count")).alias("hour_offset"),
+    )
+    per_emp = per_hour.groupBy(*BLOCK_KEY).agg(F.sum("count").alias("count"))
+    emp_offset = per_emp.select(
         *BLOCK_KEY,
-        (F.sum("count").over(Window.partitionBy("work_date").orderBy("emp_empl_no")) - F.col("count")).alias("offset"),
+        (F.sum("count").over(Window.partitionBy("work_date").orderBy("emp_empl_no")) - F.col("count")).alias("emp_offset"),
+    )
+    w = Window.partitionBy(*BLOCK_KEY, "in_hour").orderBy(
+        "block_in", "out_final", F.col("mode").asc_nulls_first(), F.col("cost_center").asc_nulls_first()
+    )
+    return (
+        b.join(hour_offset, [*BLOCK_KEY, "in_hour"])
+        .join(emp_offset, BLOCK_KEY)
+        .withColumn("key", F.col("emp_offset") + F.col("hour_offset") + F.row_number().over(w))
     )
-    w = Window.partitionBy(*BLOCK_KEY).orderBy("block_in", "out_final", "mode", "cost_center")
-    return blocks.join(offsets, BLOCK_KEY).withColumn("key", F.col("offset") + F.row_number().over(w))
