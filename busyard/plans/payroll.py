@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from busyard.functions.calendar import iso_local, shift_time
+from busyard.session import checkpoint_root
 from busyard.operators.timekeeping import (
     SHIFT_HOURS,
     allocate_labor_cost,
@@ -80,6 +81,10 @@ def costed_blocks(
     first_in = bounds.select(*BLOCK_KEY, F.col("first_in").alias("block_in"), null_ts.alias("block_out"), "mode", "cost_center")
     last_out = bounds.select(*BLOCK_KEY, null_ts.alias("block_in"), F.col("last_out").alias("block_out"), "mode", "cost_center")
     blocks = first_in.unionByName(labor_blocks).unionByName(last_out).distinct()
+    # The closing step reads the blocks three times; materialise them once
+    # under the checkpoint folder so the upstream joins run a single time.
+    checkpoint_root(blocks.sparkSession)
+    blocks = blocks.checkpoint(eager=True)
     return close_open_blocks(blocks).where(F.col("block_in") != F.col("block_out"))
 
 
