@@ -96,9 +96,10 @@ def format_ntz(ts: Column | str, sep: str = " ") -> Column:
     zone and shift wall times that the session zone skips.
     """
     t = _col(ts)
-    return F.format_string(
+    text = F.format_string(
         f"%04d-%02d-%02d{sep}%02d:%02d:%02d", F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t)
     )
+    return F.when(t.isNotNull(), text)
 
 
 def iso_local(wall: Column | str, zone: str = "America/Los_Angeles") -> Column:

@@ -57,3 +57,20 @@ def test_trip_mileage_starts_at_zero_and_never_falls(spark, sf001):
         miles = [m for _, m in sorted(stops_of_trip)]
         assert miles[0] == 0.0
         assert all(a <= b for a, b in zip(miles, miles[1:]))
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.datetimes(min_value=__import__("datetime").datetime(1990, 1, 1),
+                             max_value=__import__("datetime").datetime(2060, 1, 1)), min_size=1, max_size=50))
+def test_wall_clock_formatting_matches_python(spark, stamps):
+    import datetime as dt
+
+    from busyard.functions.calendar import format_ntz, round_to_second
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(stamps)] + [(len(stamps), None)], "i int, t timestamp_ntz")
+    got = {r.i: (r.f, r.r) for r in df.select("i", format_ntz("t").alias("f"), round_to_second("t").alias("r")).collect()}
+    for i, t in enumerate(stamps):
+        # Skipped wall times of the session zone would shift in createDataFrame; the session zone is UTC here.
+        rounded = (t + dt.timedelta(microseconds=500000)).replace(microsecond=0)
+        assert got[i] == (t.strftime("%Y-%m-%d %H:%M:%S"), rounded)
+    assert got[len(stamps)] == (None, None)
