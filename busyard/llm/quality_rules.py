@@ -23,6 +23,8 @@ SYMBOLS = r"[#*$%&|<>]"
 BUCKETS = 1 << 14
 #: Lowest mean log-likelihood ratio (nats per term) of an accepted document.
 MIN_SCORE = -0.2
+#: Labelled documents that the trusted model is fitted on, at most.
+MAX_TRUSTED = 20_000
 #: The low bits of a sort key that hold a window's position in its text.
 _AT_BITS = 24
 
@@ -62,31 +64,23 @@ def _repeated_words(hashes: Column) -> Column:
     return let(keys, lambda k: F.when(F.size(k) > 1, let(repeated(k), covered)).otherwise(0)).cast("long")
 
 
-def text_stats(docs: DataFrame) -> DataFrame:
-    """``doc_id`` with the counts and the hashed words of every text.
-
-    ``n_words``; ``word_chars``, code points in words; ``n_symbols``;
-    ``n_dup_lines``, lines with a word that equal an earlier line;
-    ``n_repeat_words``, words in three-word windows found more than once;
-    ``hashes``, one 64-bit hash per word.  A NULL or empty text has zeros.
-    """
+def _stats(docs: DataFrame) -> DataFrame:
+    """Add ``_stats`` (word counts) and ``_hashes`` (one 64-bit hash per word)."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(" \t\x0b\x0c\r"))) > 0)
-    parts = docs.select(
-        "doc_id",
-        words(F.col("text")).alias("words"),
+    split = docs.withColumn("_words", words(F.col("text")))
+    hashed = split.withColumns({
+        "_hashes": F.transform("_words", lambda w: F.xxhash64(w)),
+        "_n_words": F.size("_words").cast("long"),
+        "_word_chars": F.length(F.array_join("_words", "")).cast("long"),
+    }).drop("_words")
+    return hashed.withColumn("_stats", F.struct(
+        F.col("_n_words").alias("n_words"),
+        F.col("_word_chars").alias("word_chars"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-    )
-    hashed = parts.select(
-        "doc_id",
-        F.size("words").cast("long").alias("n_words"),
-        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        "n_symbols",
-        "n_dup_lines",
-        F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
-    )
-    return hashed.withColumn("n_repeat_words", let(F.col("hashes"), _repeated_words))
+        let(F.col("_hashes"), _repeated_words).alias("n_repeat_words"),
+    )).drop("_n_words", "_word_chars")
 
 
 def _terms(hashes: Column, buckets: int) -> Column:
@@ -94,16 +88,17 @@ def _terms(hashes: Column, buckets: int) -> Column:
     return F.transform(F.concat(hashes, _pairs(hashes, _from(hashes, 2))), lambda h: F.pmod(h, F.lit(buckets)).cast("int"))
 
 
-def term_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
+def term_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, max_trusted: int = MAX_TRUSTED) -> list[float]:
     """Per hash bucket, log P(trusted) - log P(corpus).
 
-    Counts cover every document; only one pair of counts per bucket reaches
-    the Spark driver.  Each model is smoothed with one pseudo-count per
-    bucket.  Without any trusted document all weights are 0.
+    The corpus counts cover every document.  The trusted model is fitted on at
+    most ``max_trusted`` documents, chosen by hash, so their ids fit in every
+    task.  Only one pair of counts per bucket reaches the Spark driver.  Each
+    model is smoothed with one pseudo-count per bucket.  Without any trusted
+    document all weights are 0.
     """
-    marked = docs.select("doc_id", "text").join(
-        trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(1)), "doc_id", "left"
-    )
+    ids = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
+    marked = docs.select("doc_id", "text").join(F.broadcast(ids.withColumn("is_trusted", F.lit(1))), "doc_id", "left")
     counts = (
         marked.select("is_trusted", F.explode(let(_hashes(F.col("text")), lambda h: _terms(h, buckets))).alias("bucket"))
         .groupBy("bucket")
@@ -126,23 +121,22 @@ def quality_rules(
     min_score: float = MIN_SCORE,
     buckets: int = BUCKETS,
 ) -> DataFrame:
-    """The counts, score and verdict of every document, without its other columns.
-
-    Returns ``doc_id``, the counts of :func:`text_stats`, ``base_failed`` (too
-    few words, or too many of them in repeated windows), ``score`` (mean
-    log-likelihood ratio per term; 0 for a text without words) and ``kept``.
-    ``trusted`` holds the ``doc_id`` of known good documents.  Every input row
-    gives one row, repeated ones too.
+    """Add the struct column ``verdict`` to every document; nothing is dropped.
+
+    Its fields are ``n_words``; ``word_chars``, code points in words;
+    ``n_symbols``; ``n_dup_lines``, lines with a word that equal an earlier
+    line; ``n_repeat_words``, words in three-word windows found more than once;
+    ``base_failed`` (too few words, or too many of them in repeated windows);
+    ``score``, the mean log-likelihood ratio per term; and ``kept``.  A NULL or
+    empty text has zeros and fails.  ``trusted`` holds the ``doc_id`` of known
+    good documents.  A ``verdict`` column of the input is replaced.
     """
     # One foldable array: Spark computes it once and every task looks terms up in it.
     weights = F.split(F.lit(",".join(map(repr, term_weights(docs, trusted, buckets)))), ",").cast("array<double>")
     total = lambda terms: F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + F.get(weights, t))
-    score = let(_terms(F.col("hashes"), buckets), lambda t: F.when(F.size(t) > 0, total(t) / F.size(t)).otherwise(0.0))
-    failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeat_share * F.col("n_words"))
-    return (
-        text_stats(docs)
-        .withColumn("score", score)
-        .drop("hashes")
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
-    )
+    score = let(_terms(F.col("_hashes"), buckets), lambda t: F.when(F.size(t) > 0, total(t) / F.size(t)).otherwise(0.0))
+    n_words, n_repeat = F.col("_stats.n_words"), F.col("_stats.n_repeat_words")
+    failed = (n_words < min_words) | (n_repeat > max_repeat_share * n_words)
+    scored = _stats(docs).withColumn("_score", score).drop("_hashes")
+    verdict = F.struct("_stats.*", failed.alias("base_failed"), F.col("_score").alias("score"), (~failed & (F.col("_score") >= min_score)).alias("kept"))
+    return scored.withColumn("verdict", verdict).drop("_stats", "_score")

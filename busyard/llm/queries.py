@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busyard.llm import decontamination, mixing, quality_rules, sharding, simhash
+from busyard.llm import decontamination, mixing, quality_rules, repeated_bytes, repeated_words, sharding, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,9 +25,7 @@ def trusted_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts, repetition and closeness to the trusted documents, with the verdict."""
     verdicts = quality_rules.quality_rules(_table(spark, tables_dir, "documents"), trusted_ids(spark, tables_dir))
-    return verdicts.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"
-    )
+    return verdicts.select("doc_id", "verdict.*")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,3 +58,15 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and group of every document."""
     groups = simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=3, distance=3)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def texts_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without 100-byte strings that stand earlier."""
+    left = repeated_bytes.remove_repeated_bytes(_table(spark, tables_dir, "documents")).select("doc_id", "left.*")
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.col("sha256").alias("kept_sha256"))
+
+
+def texts_without_repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without 13-word passages of earlier documents."""
+    left = repeated_words.remove_repeated_words(_table(spark, tables_dir, "documents")).select("doc_id", "left.*")
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
