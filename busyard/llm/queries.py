@@ -10,7 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busyard.llm import decontamination, mixing, quality_rules, repeated_bytes, repeated_words, sharding, simhash
+from busyard.llm import (
+    decontamination,
+    mixing,
+    personal_data,
+    quality_rules,
+    repeated_bytes,
+    repeated_words,
+    sharding,
+    simhash,
+    site_quality,
+    url_filter,
+)
+
+URL_RULES = [
+    ("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"),
+]
+#: Words in host names that mark a page as spam, gambling, adult content or tracking.
+BAD_HOST_WORDS = ["adult", "ads", "bets", "casino", "gambling", "pills", "porn", "spam", "viagra", "xxx"]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -70,3 +87,32 @@ def texts_without_repeated_words(spark: SparkSession, tables_dir: str) -> DataFr
     """What is left of each document without 13-word passages of earlier documents."""
     left = repeated_words.remove_repeated_words(_table(spark, tables_dir, "documents")).select("doc_id", "left.*")
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_site_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each document by its text, its source and its language there."""
+    good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    labels = _table(spark, tables_dir, "labels").select("doc_id", good.cast("int").alias("good"))
+    return site_quality.classify_by_site(_table(spark, tables_dir, "documents"), labels, F.col("source"), F.col("lang"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds addresses, card and phone numbers, and secrets."""
+    found = personal_data.personal_data(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == personal_data.KINDS.index(kind))).cast("long")
+    return found.select(
+        "doc_id", *(count(kind).alias(f"n_{kind}") for kind in personal_data.PATTERNS),
+        F.sha2(personal_data.listed(F.col("base")), 256).alias("base_sha256"), personal_data.listed(F.col("found")).alias("spans"),
+    )
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block each page by the URL rules, else by its path template.
+
+    Pages that a block rule fits or whose host names a bad business count as
+    bad; other pages that an allow rule fits count as good.
+    """
+    spam = F.arrays_overlap(F.split("host", "[.-]"), F.array(*map(F.lit, BAD_HOST_WORDS)))
+    bad = F.when(spam | (F.col("rule.verdict") == "block"), 1).when(F.col("rule.verdict") == "allow", 0)
+    judged = url_filter.filter_urls(_table(spark, tables_dir, "pages"), URL_RULES, bad)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "bad_share")
