@@ -21,29 +21,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from busyard.llm.passages import SPAN_SCHEMA, runs, without_spans
+from busyard.llm.passages import SPAN_SCHEMA, eight_bytes, repeated_runs, without_spans
 
 #: Bytes in the grams whose hashes decide where a window goes.
 GRAM = 16
-#: Bytes cut into runs at once, and bytes in a shard; they bound a task's memory.
+#: Bytes cut into runs at once, and bytes in a shard.  Small shards stay in
+#: the processor cache, where sorting is several times faster.
 SLICE_BYTES = 1 << 21
-SHARD_BYTES = 1 << 22
+SHARD_BYTES = 1 << 19
 #: Texts walked side by side when common prefixes are computed.
-_LANES = 1 << 13
-
-_SCHEMA = "key long, doc_id long, at int, loops boolean, piece binary"
-
-
-def _heads(text: np.ndarray) -> np.ndarray:
-    """The eight bytes from every position on, as one big-endian number; zeros past the end."""
-    padded = np.concatenate([text, np.zeros(8, np.uint8)]).astype(np.uint64)
-    return sum(padded[i:len(text) + i] << np.uint64(56 - 8 * i) for i in range(8))
+_LANES = 1 << 12
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """Start positions of all suffixes, sorted by at least their first ``depth`` bytes."""
     n = len(text)
-    heads = _heads(text)
+    heads = eight_bytes(text)
     order = np.argsort(heads, kind="stable")
     sorted_keys = heads[order]
     compared, tied = 8, np.arange(n)  # places in ``order`` whose group is still open
@@ -71,7 +64,7 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarra
     by one at most.  Many stretches of the text are walked at the same time.
     """
     n = len(text)
-    heads = np.concatenate([_heads(text), np.zeros(most + 8, np.uint64)])
+    heads = np.concatenate([eight_bytes(text), np.zeros(most + 8, np.uint64)])
     before = np.full(n, -1, np.int64)
     before[order[1:]] = order[:-1]
     shared = np.zeros(n, np.int64)
@@ -81,15 +74,20 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarra
     for step in range(stretch):
         at = starts + step
         at = at[at < n]
-        # Suffixes that agree to the full depth stand in any order, so the
-        # bound says nothing about what follows them.
-        length = np.where(length < most, np.maximum(length - 1, 0), 0)[:len(at)]
+        length = length[:len(at)]
+        # Suffixes that agree to the full depth stand in any order, so after
+        # them the bound only holds if both have moved on together.
+        together = (before[at] == before[at - 1] + 1) & (before[at - 1] >= 0) if step else np.zeros(len(at), bool)
+        length = np.where((length < most) | together, np.maximum(length - 1, 0), 0)
         open_ = np.flatnonzero((before[at] >= 0) & (length < most))
         length[before[at] < 0] = 0
         while len(open_):
             here = at[open_] + length[open_]
             differ = heads[here] ^ heads[before[at[open_]] + length[open_]]
-            equal = sum((differ >> np.uint64(56 - 8 * i) == 0).astype(np.int64) for i in range(8))
+            # Leading equal bytes from the highest bit; without the bit below
+            # it, the conversion cannot round up to the next power.
+            highest = np.frexp((differ & ~(differ >> np.uint64(1))).astype(np.float64))[1]
+            equal = 8 - (highest.astype(np.int64) + 7) // 8
             length[open_] += equal
             open_ = open_[(equal == 8) & (length[open_] < most)]
         length = np.minimum(length, most)
@@ -120,34 +118,9 @@ def _loops(piece: bytes, window: int) -> bool:
     return at + GRAM > window or piece.find(gram) != at or piece.find(gram, at + 1) >= 0
 
 
-def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Runs of windows of every text; ``loops`` marks runs that may repeat themselves."""
-
-    def emit(ids: list[int], texts: list[bytes]) -> pa.RecordBatch:
-        data = b"".join(texts)
-        lengths = np.array([len(t) for t in texts])
-        keys, first, last = runs(np.frombuffer(data, np.uint8).astype(np.uint64), lengths, window, GRAM)
-        stops = np.cumsum(lengths)
-        doc = np.searchsorted(stops, first, side="right")
-        pieces = [data[a:b] for a, b in zip(first.tolist(), (last + window).tolist())]
-        loops = [_loops(piece, window) for piece in pieces]
-        at = (first - (stops - lengths)[doc]).astype(np.int32)
-        columns = [pa.array(keys), pa.array(np.array(ids, dtype=np.int64)[doc]), pa.array(at), pa.array(loops), pa.array(pieces, pa.binary())]
-        return pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "at", "loops", "piece"])
-
-    for batch in batches:
-        ids, texts, held = [], [], 0
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            data = text.as_py().encode("utf-8", "surrogatepass")
-            if len(data) >= window:
-                ids.append(doc_id)
-                texts.append(data)
-                held += len(data)
-            if held >= SLICE_BYTES:
-                yield emit(ids, texts)
-                ids, texts, held = [], [], 0
-        if ids:
-            yield emit(ids, texts)
+def _bytes(texts: list[bytes]) -> tuple[np.ndarray, int, bytes]:
+    data = b"".join(texts)
+    return eight_bytes(np.frombuffer(data, np.uint8)), 8, data
 
 
 def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -224,10 +197,8 @@ def repeated_spans(docs: DataFrame, window: int = 100, shard_bytes: int = SHARD_
     Earlier means in a smaller ``doc_id``, or further ahead in the same text.
     Spans of one document may overlap.  Rows without an id or a text have none.
     """
-    texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    pieces = texts.mapInArrow(lambda batches: _cut(batches, window), _SCHEMA)
-    ordered = pieces.repartition("key").sortWithinPartitions("key", "doc_id", "at")
-    return ordered.mapInArrow(lambda batches: _find(batches, window, shard_bytes), SPAN_SCHEMA)
+    found = repeated_runs(docs, window, GRAM, bytes, _bytes, _loops, SLICE_BYTES, across=False)
+    return found.mapInArrow(lambda batches: _find(batches, window, shard_bytes), SPAN_SCHEMA)
 
 
 def _keep_bytes(text: str | None, spans: list[tuple[int, int]]) -> tuple[str, int, int, int, str]:

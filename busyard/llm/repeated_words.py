@@ -24,7 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from busyard.llm.passages import RUN_SCHEMA, SPAN_SCHEMA, runs, without_spans
+from busyard.llm.passages import SPAN_SCHEMA, repeated_runs, without_spans
 
 #: Words in the grams whose hashes decide where a window goes.
 GRAM = 4
@@ -85,67 +85,27 @@ class SuffixAutomaton:
         return out
 
 
-def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Runs of windows of every text, as text."""
+def _hashed(texts: list[list[bytes]]) -> tuple[np.ndarray, int, list[bytes]]:
+    """One hash per word of all texts, and the words."""
+    tokens = [w for words in texts for w in words]
+    coded = pa.array(tokens, pa.binary()).dictionary_encode()
+    hashes = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], dtype=np.uint64)
+    return hashes[coded.indices.to_numpy()], 1, tokens
 
-    def emit(ids: list[int], texts: list[list[bytes]]) -> pa.RecordBatch:
-        tokens = [w for words in texts for w in words]
-        lengths = np.array([len(words) for words in texts])
-        coded = pa.array(tokens, pa.binary()).dictionary_encode()
-        hashes = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], dtype=np.uint64)
-        keys, first, last = runs(hashes[coded.indices.to_numpy()], lengths, window, GRAM)
-        stops = np.cumsum(lengths)
-        doc = np.searchsorted(stops, first, side="right")
-        pieces = [b" ".join(tokens[a:b]) for a, b in zip(first.tolist(), (last + window).tolist())]
-        at = first - (stops - lengths)[doc]
-        columns = [pa.array(keys), pa.array(np.array(ids, dtype=np.int64)[doc]), pa.array(at.astype(np.int32)), pa.array(pieces, pa.binary())]
-        return pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "at", "piece"])
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int, bool, bytes]]:
     for batch in batches:
-        ids, texts, held = [], [], 0
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            words = text.as_py().encode("utf-8", "surrogatepass").split()
-            if len(words) >= window:
-                ids.append(doc_id)
-                texts.append(words)
-                held += len(words)
-            if held >= SLICE_WORDS:
-                yield emit(ids, texts)
-                ids, texts, held = [], [], 0
-        if ids:
-            yield emit(ids, texts)
-
-
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int, bytes]]:
-    """Rows, sorted by key, whose neighbour has the same key; all others are alone."""
-    held = None
-    for batch in batches:
-        if held is not None:
-            batch = pa.concat_batches([held, batch])
-        keys = batch.column(0).to_numpy()
-        equal = keys[1:] == keys[:-1]
-        # The last row waits for the next batch; so does the row before it, to keep them neighbours.
-        cut = max(0, len(keys) - 2)
-        paired = np.concatenate([[False], equal]) | np.concatenate([equal, [False]])
-        yield from _rows(batch, np.flatnonzero(paired[:cut]))
-        held = batch.slice(cut)
-    if held is not None and held.num_rows == 2 and held.column(0)[0] == held.column(0)[1]:
-        yield from _rows(held, np.arange(2))
-
-
-def _rows(batch: pa.RecordBatch, at: np.ndarray) -> Iterator[tuple[int, int, int, bytes]]:
-    chosen = batch.take(pa.array(at))
-    return zip(*(column.to_pylist() for column in chosen.columns))
+        yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
 def _match(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Stream the runs of each key past the automaton of the earlier documents."""
     ids, starts, stops = [], [], []
-    for _, group in groupby(_shared(batches), key=lambda row: row[0]):
+    for _, group in groupby(_rows(batches), key=lambda row: row[0]):
         reference, empty = SuffixAutomaton(), True
         for doc_id, rows in groupby(group, key=lambda row: row[1]):
             fresh = []
-            for _, _, at, piece in rows:
+            for _, _, at, _, piece in rows:
                 words = piece.split(b" ")
                 known = [] if empty else [i for i, n in enumerate(reference.matching_statistics(words)) if n >= window]
                 for i in known:
@@ -172,9 +132,8 @@ def repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
 
     Spans of one document may overlap.  Rows without an id or a text have none.
     """
-    texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    pieces = texts.mapInArrow(lambda batches: _cut(batches, window), RUN_SCHEMA)
-    return pieces.repartition("key").sortWithinPartitions("key", "doc_id", "at").mapInArrow(lambda batches: _match(batches, window), SPAN_SCHEMA)
+    found = repeated_runs(docs, window, GRAM, bytes.split, _hashed, None, SLICE_WORDS, across=True)
+    return found.mapInArrow(lambda batches: _match(batches, window), SPAN_SCHEMA)
 
 
 def _keep_words(text: str | None, spans: list[tuple[int, int]]) -> tuple[str, int, int]:
