@@ -147,6 +147,10 @@ def _windows(text: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
     return np.ascontiguousarray(view).view(f"S{window}").ravel()
 
 
+def _spans(docs: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"doc_id": docs, "start": starts.astype(np.int32), "stop": stops.astype(np.int32)})
+
+
 def _find(batches: Iterator[pa.RecordBatch], window: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
     """Spans of repeated windows in one shuffle partition."""
     open_key, seen = None, None  # sorted windows of a key that fills more than one shard
@@ -163,6 +167,14 @@ def _find(batches: Iterator[pa.RecordBatch], window: int, shard_bytes: int) -> I
             continue
         keys, docs, at = (rows.column(i).to_numpy() for i in range(3))
         pieces = rows.column(4).to_pylist()
+        # A run that equals an earlier one is a repeat as a whole.
+        earliest: dict[bytes, int] = {}
+        copy = np.array([earliest.setdefault(p, i) != i for i, p in enumerate(pieces)])
+        if copy.any():
+            stops = at[copy] + np.array([len(p) for p, c in zip(pieces, copy) if c])
+            yield _spans(docs[copy], at[copy], stops)
+            keys, docs, at = keys[~copy], docs[~copy], at[~copy]
+            pieces = [p for p, c in zip(pieces, copy) if not c]
         text = np.frombuffer(b"".join(pieces), np.uint8)
         sizes = np.array([len(p) for p in pieces])
         offsets, counts = np.cumsum(sizes) - sizes, sizes - window + 1
@@ -187,8 +199,7 @@ def _find(batches: Iterator[pa.RecordBatch], window: int, shard_bytes: int) -> I
             new = np.concatenate([[True], (row[1:] != row[:-1]) | (np.diff(begin) != 1)])
             first = np.flatnonzero(new)
             last = np.concatenate([first[1:], [len(row)]]) - 1
-            columns = [pa.array(docs[row[first]]), pa.array(begin[first].astype(np.int32)), pa.array((begin[last] + window).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "stop"])
+            yield _spans(docs[row[first]], begin[first], begin[last] + window)
 
 
 def repeated_spans(docs: DataFrame, window: int = 100, shard_bytes: int = SHARD_BYTES) -> DataFrame:
