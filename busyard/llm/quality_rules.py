@@ -140,3 +140,12 @@ def quality_rules(
     scored = _stats(docs).withColumn("_score", score).drop("_hashes")
     verdict = F.struct("_stats.*", failed.alias("base_failed"), F.col("_score").alias("score"), (~failed & (F.col("_score") >= min_score)).alias("kept"))
     return scored.withColumn("verdict", verdict).drop("_stats", "_score")
+
+
+def keep_accepted(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The documents that pass the quality rules, columns unchanged."""
+    judged = quality_rules(docs, trusted)
+    # A plain filter would be pushed down and repeat the word work for every
+    # column it uses; exploding no or one element keeps it computed once.
+    passed = F.explode(F.filter(F.array("verdict.kept"), lambda kept: kept))
+    return judged.withColumn("_passed", passed).select(docs.columns)

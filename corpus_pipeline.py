@@ -19,7 +19,7 @@ from busyard.llm.tables import saved
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return quality_rules.quality_rules(docs, trusted_ids(spark, tables_dir)).where("verdict.kept").select(docs.columns)
+    return quality_rules.keep_accepted(docs, trusted_ids(spark, tables_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
