@@ -18,7 +18,8 @@ from busyard.operators.fleet import electric_vehicles, metered_vehicles
 
 #: One CSV field after its leading comma: a double-quoted field (a doubled
 #: quote inside stands for one quote) or a run of non-commas.
-CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+#: The possessive repeat keeps very long quoted fields off the regex stack.
+CSV_FIELD = r',("(?:[^"]|"")*+"|[^,]*)'
 INTEGER_TEXT = r"^-?[0-9]+$"
 NUMBER_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -69,8 +70,9 @@ def ticket_records(lines: DataFrame) -> DataFrame:
     headers = lines.where(F.col("line_no") == 2).select(
         "file_name", "landed_at", csv_fields(F.col("line")).alias("header")
     )
-    body = lines.where((F.col("line_no") > 2) & (F.trim(F.col("line")) != "")).select(
-        "file_name", "landed_at", "line_no", "line", csv_fields(F.col("line")).alias("fields")
+    body = lines.where((F.col("line_no") > 2) & (F.col("line") != "")).select(
+        "file_name", "landed_at", "line_no", "line", csv_fields(F.col("line")).alias("fields"),
+        (F.regexp_replace(F.concat(F.lit(","), "line"), CSV_FIELD, "") == "").alias("whole"),
     )
     rec = body.join(headers, ["file_name", "landed_at"], "left")
     counts_ok = F.col("header").isNotNull() & (F.size("fields") == F.size("header"))
@@ -80,6 +82,7 @@ def ticket_records(lines: DataFrame) -> DataFrame:
         "line_no",
         "line",
         counts_ok.alias("field_count_ok"),
+        "whole",
         F.when(counts_ok, _field(RIH)).alias("rih_text"),
         F.when(counts_ok, _field(VEHICLE)).alias("vehicle_text"),
         F.when(counts_ok, _field(ODOMETER)).alias("odometer_text"),
@@ -87,15 +90,16 @@ def ticket_records(lines: DataFrame) -> DataFrame:
         F.when(counts_ok, _field(DATE)).alias("date_text"),
     )
 
-    def bad(c: str, pattern: str) -> Column:
-        return F.col(c).isNotNull() & ~F.col(c).rlike(pattern)
+    def bad(c: str, pattern: str, kind: str) -> Column:
+        return F.col(c).isNotNull() & (~F.col(c).rlike(pattern) | F.col(c).try_cast(kind).isNull())
 
     reason = (
-        F.when(~F.col("field_count_ok"), F.lit("field_count"))
-        .when(bad("rih_text", INTEGER_TEXT), F.lit("rih_not_integer"))
-        .when(bad("vehicle_text", INTEGER_TEXT), F.lit("vehicle_not_integer"))
-        .when(bad("odometer_text", INTEGER_TEXT), F.lit("odometer_not_integer"))
-        .when(bad("fuel_text", NUMBER_TEXT), F.lit("fuel_not_number"))
+        F.when(~F.col("whole"), F.lit("text_after_quote"))
+        .when(~F.col("field_count_ok"), F.lit("field_count"))
+        .when(bad("rih_text", INTEGER_TEXT, "int"), F.lit("rih_not_integer"))
+        .when(bad("vehicle_text", INTEGER_TEXT, "long"), F.lit("vehicle_not_integer"))
+        .when(bad("odometer_text", INTEGER_TEXT, "long"), F.lit("odometer_not_integer"))
+        .when(bad("fuel_text", NUMBER_TEXT, "double"), F.lit("fuel_not_number"))
     )
     date_ok, date_ts = parse_pump_time(F.col("date_text"))
     return rec.withColumn("reason", reason).withColumn("date_ok", F.coalesce(date_ok, F.lit(False))).withColumn(
@@ -108,10 +112,10 @@ def _typed(rec: DataFrame) -> DataFrame:
         "file_name",
         "landed_at",
         "line_no",
-        F.col("rih_text").cast("int").alias("rih"),
-        F.col("vehicle_text").cast("long").alias("vehicle_number"),
-        F.col("odometer_text").cast("long").alias("odometer"),
-        F.col("fuel_text").cast("double").alias("total_fuel"),
+        F.col("rih_text").try_cast("int").alias("rih"),
+        F.col("vehicle_text").try_cast("long").alias("vehicle_number"),
+        F.col("odometer_text").try_cast("long").alias("odometer"),
+        F.col("fuel_text").try_cast("double").alias("total_fuel"),
         "date_text",
         "pump_time",
         "date_ok",
@@ -176,6 +180,13 @@ def clean_tickets(lines: DataFrame, equipment: DataFrame) -> DataFrame:
     )
 
 
+def plain_number(value: Column) -> Column:
+    """A double as plain digits with at least one decimal, never in scientific notation."""
+    digits = value.try_cast("decimal(38,12)").cast("string")
+    plain = F.regexp_replace(digits, r"(\.[0-9]+?)0+$", "$1")
+    return F.when(value.cast("string").contains("E"), F.coalesce(plain, value.cast("string"))).otherwise(value.cast("string"))
+
+
 def upload_rows(tickets: DataFrame, op: str = "[i]", key: str = "test") -> DataFrame:
     """The seven text columns of the maintenance loader, NULL printed as empty text."""
     return tickets.select(
@@ -186,7 +197,7 @@ def upload_rows(tickets: DataFrame, op: str = "[i]", key: str = "test") -> DataF
         F.coalesce(F.col("vehicle_number"), F.lit("")).alias("vehicle_number"),
         F.coalesce(F.col("odometer").cast("string"), F.lit("")).alias("odometer"),
         "tank",
-        F.coalesce(F.col("total_fuel").cast("string"), F.lit("")).alias("total_fuel"),
+        F.coalesce(plain_number(F.col("total_fuel")), F.lit("")).alias("total_fuel"),
         F.coalesce(format_ntz("pump_time"), F.lit("")).alias("date"),
     )
 
@@ -197,7 +208,7 @@ def fuel_file_manifest(lines: DataFrame) -> DataFrame:
     first = lines.groupBy("file_name").agg(F.min("landed_at").alias("first_landed"))
     rec = ticket_records(lines)
     quarantined = F.col("reason").isNotNull() | ~F.col("date_ok")
-    void = ~quarantined & is_void(F.col("vehicle_text").cast("long"), F.col("fuel_text").cast("double"))
+    void = ~quarantined & is_void(F.col("vehicle_text").try_cast("long"), F.col("fuel_text").try_cast("double"))
     counts = rec.groupBy("file_name", "landed_at").agg(
         F.count("*").alias("records"), F.count_if(quarantined).alias("quarantined"), F.count_if(void).alias("void")
     )

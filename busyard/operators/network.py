@@ -39,7 +39,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stop_network_components(stop_visits: DataFrame, block: int = 6, max_blocks: int = 10_000) -> DataFrame:
+def stop_network_components(stop_visits: DataFrame, block: int = 6) -> DataFrame:
     """Connected parts of the undirected stop network: smallest reachable point id and part size.
 
     Minimum-label propagation: each step every vertex takes the smallest
@@ -58,7 +58,7 @@ def stop_network_components(stop_visits: DataFrame, block: int = 6, max_blocks:
         .distinct()
     )
     labels = _checkpoint(vertices.select(F.col("src").alias("id"), F.col("src").alias("label")))
-    for _ in range(max_blocks):
+    while True:
         nxt = labels
         for _ in range(block):
             nxt = (
@@ -92,7 +92,7 @@ def scheduled_segments(stop_visits: DataFrame) -> DataFrame:
     return p.groupBy("src", "dst").agg(F.min(F.col("dst_time") - F.col("src_time")).alias("w"))
 
 
-def scheduled_travel_time(stop_visits: DataFrame, origin: int = HUB_POINT, block: int = 8, max_blocks: int = 10_000) -> DataFrame:
+def scheduled_travel_time(stop_visits: DataFrame, origin: int = HUB_POINT, block: int = 8) -> DataFrame:
     """Shortest scheduled travel time from ``origin`` to every reachable point (transfers cost nothing).
 
     Bellman-Ford relaxation: each step extends every known distance by one
@@ -106,7 +106,7 @@ def scheduled_travel_time(stop_visits: DataFrame, origin: int = HUB_POINT, block
     points = segments.select("src").union(segments.select("dst")).union(spark.createDataFrame([(int(origin),)], "src long")).distinct()
     edges = _checkpoint(segments.unionByName(points.select("src", F.col("src").alias("dst"), F.lit(0).cast("long").alias("w"))))
     dist = spark.createDataFrame([(int(origin), 0)], "id long, d long")
-    for _ in range(max_blocks):
+    while True:
         nxt = dist
         for _ in range(block):
             nxt = (
@@ -141,7 +141,7 @@ def _apply(vec: DataFrame, mat: DataFrame) -> DataFrame:
 
 
 def transfer_hub_rank(
-    stop_visits: DataFrame, damping: float = 0.85, tol: float = 1e-7, block: int = 4, max_blocks: int = 500
+    stop_visits: DataFrame, damping: float = 0.85, tol: float = 1e-7, block: int = 4
 ) -> DataFrame:
     """PageRank of stop points over observed consecutive-stop movements (weighted edges).
 
@@ -177,7 +177,7 @@ def transfer_hub_rank(
     terms = b.unionByName(ab).unionByName(a2b).unionByName(a3b)
     c = _checkpoint(terms.groupBy("id").agg(F.sum("v").alias("c")))
     y = c.select("id", F.col("c").alias("v"))
-    for _ in range(max_blocks):
+    while True:
         prev = y
         for _ in range(block):
             y = c.join(_apply(y, a4), "id", "left").select("id", (F.col("c") + F.coalesce("v", F.lit(0.0))).alias("v"))

@@ -38,7 +38,6 @@ CLIP_REQUESTS = T.StructType([
 STATUS_PAGE_SIZE = 250
 EVENT_LOG_SINCE = 1699603200
 #: Cameras a clip request can name.
-MAX_CAMERAS = 16
 
 
 def latest_site_status(sites: DataFrame, n: int = STATUS_PAGE_SIZE) -> DataFrame:
@@ -67,12 +66,12 @@ def clip_statuses(statuses: DataFrame, clip_ids: DataFrame) -> DataFrame:
     return statuses.join(clip_ids.select("clip_id"), "clip_id", "left_semi").select("clip_id", "status")
 
 
-def clip_request_payloads(requests: DataFrame, max_cameras: int = MAX_CAMERAS) -> DataFrame:
-    """Compact JSON request bodies (real booleans and arrays, at most ``max_cameras`` cameras)."""
+def clip_request_payloads(requests: DataFrame) -> DataFrame:
+    """Compact JSON request bodies with real booleans and every requested camera."""
     body = F.to_json(
         F.struct(
             F.col("SiteNameList"),
-            F.slice(F.col("CameraList"), 1, max_cameras).alias("CameraList"),
+            F.col("CameraList"),
             "Duration", "EventLabel", "Notes", "NotifyUser", "ClipQuality", "StartTime", "SegmentLength",
         )
     )

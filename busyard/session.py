@@ -43,9 +43,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names.
 
-    ``spark.checkpoint.dir`` is read from the session.  Only when it is unset
-    (a laptop or a test run) is a private folder created and registered, so
-    ``DataFrame.checkpoint()`` works everywhere.
+    ``spark.checkpoint.dir`` is read from the session.  Where it is unset, a
+    local session gets a private folder; on a cluster that is an error, as
+    executors would not see each other's files.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -55,6 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="busyard-checkpoints-"))
     return sc.getCheckpointDir()
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from busyard.schemas import STOP_VISITS
-from busyard.streaming.tables import merge_by_key
+from busyard.streaming.tables import ANY_AGE, merge_by_key
 
 
 def boardings_updates(stream: DataFrame, lateness_days: int | None = None) -> DataFrame:
@@ -66,7 +66,7 @@ def run_stop_boardings_stream(
     lateness_days: int | None = None,
 ) -> None:
     """Process every stop-event file now in ``source_dir`` and stop (restartable)."""
-    reader = spark.readStream.schema(STOP_VISITS)
+    reader = spark.readStream.schema(STOP_VISITS).option("maxFileAge", ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if path_glob:

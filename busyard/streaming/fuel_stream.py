@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 from busyard.operators import fuel
 from busyard.session import checkpoint_root
 from busyard.sources.workbook import workbook_fragments, write_xml_workbooks
-from busyard.streaming.tables import table_exists
+from busyard.streaming.tables import ANY_AGE, table_exists
 
 
 def landed_files(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Streaming frame of landed copies: (file_name, landed_at, value) with the whole file text."""
     reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = reader.option("maxFileAge", ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(landing_dir).select(

@@ -78,3 +78,39 @@ def test_lagged_service_day(spark, sf001):
     t = Tables(spark, sf001)
     got = lagged_service_day(t.trips, dt.date(2024, 1, 20)).select("opd_date").distinct().collect()
     assert [r.opd_date for r in got] == [dt.date(2024, 1, 15)]
+
+
+def test_ticket_parser_survives_bad_records(spark):
+    """Made-up pump lines: numbers out of range, text after a quote, a very long note."""
+    from busyard.operators import fuel
+
+    note = "x," * 50_000
+    lines = ["preamble", "RIH,Vehicle Number,Odometer,Total Fuel,Date,Note"] + [
+        f'{rih},{vehicle},5,0.0005,1/2/2024 1:05 PM,{text}'
+        for rih, vehicle, text in [("99999999999", "7", "a"), ("1", "9" * 20, "a"), ("1", '"22"01', "a"), ("1", "8", f'"{note}"')]
+    ]
+    rows = [("f.csv", i + 1, line) for i, line in enumerate(lines)]
+    frame = spark.createDataFrame(rows, "file_name string, line_no long, line string").selectExpr(
+        "file_name", "line_no", "line", "timestamp_ntz'2024-01-03 00:00:00' as landed_at")
+    reasons = {r.line_no: r.reason for r in fuel.ticket_quarantine(frame).collect()}
+    assert reasons == {3: "rih_not_integer", 4: "vehicle_not_integer", 5: "text_after_quote"}
+    parsed = fuel.ticket_csv_parse(frame)
+    assert [r.vehicle_number for r in parsed.collect()] == [8]
+    assert parsed.select(fuel.plain_number(parsed.total_fuel).alias("t")).first().t == "0.0005"
+
+
+def test_unfinished_merge_is_completed(spark, scratch):
+    """A pending table left by a crash is swapped in before the next merge."""
+    import pytest
+    from busyard.streaming.tables import merge_by_key, table_exists
+
+    path, keep = f"{scratch}/t", lambda df: df.drop("__new").distinct()
+    day = lambda k, d: spark.createDataFrame([(k, d)], "k int, day string")
+    merge_by_key(day(1, "a"), path, "day", keep)
+    day(2, "b").write.mode("overwrite").parquet(f"{path}-pending")
+    merge_by_key(day(3, "a"), path, "day", keep)
+    assert sorted((r.k, r.day) for r in spark.read.parquet(path).collect()) == [(1, "a"), (2, "b"), (3, "a")]
+    (bad := __import__("pathlib").Path(scratch, "bad")).mkdir()
+    (bad / "part-0.parquet").write_bytes(b"not a table")
+    with pytest.raises(Exception):
+        table_exists(spark, str(bad))
