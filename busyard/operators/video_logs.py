@@ -37,7 +37,6 @@ CLIP_REQUESTS = T.StructType([
 #: operations dashboard (epoch seconds, 2023-11-10 08:00 UTC).
 STATUS_PAGE_SIZE = 250
 EVENT_LOG_SINCE = 1699603200
-#: Cameras a clip request can name.
 
 
 def latest_site_status(sites: DataFrame, n: int = STATUS_PAGE_SIZE) -> DataFrame:

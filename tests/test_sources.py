@@ -101,6 +101,8 @@ def test_ticket_parser_survives_bad_records(spark):
 
 def test_unfinished_merge_is_completed(spark, scratch):
     """A pending table left by a crash is swapped in before the next merge."""
+    from pathlib import Path
+
     import pytest
     from busyard.streaming.tables import merge_by_key, table_exists
 
@@ -110,7 +112,8 @@ def test_unfinished_merge_is_completed(spark, scratch):
     day(2, "b").write.mode("overwrite").parquet(f"{path}-pending")
     merge_by_key(day(3, "a"), path, "day", keep)
     assert sorted((r.k, r.day) for r in spark.read.parquet(path).collect()) == [(1, "a"), (2, "b"), (3, "a")]
-    (bad := __import__("pathlib").Path(scratch, "bad")).mkdir()
+    bad = Path(scratch, "bad")
+    bad.mkdir()
     (bad / "part-0.parquet").write_bytes(b"not a table")
     with pytest.raises(Exception):
         table_exists(spark, str(bad))
