@@ -79,13 +79,14 @@ def service_calendar(trips: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def ridership_forecast(
-    stop_visits: DataFrame, trips: DataFrame, first_forecast_day, last_forecast_day, history: int = 4
+    stop_visits: DataFrame, trips: DataFrame, first_forecast_day, last_forecast_day, half_life_days: float = 21
 ) -> DataFrame:
     """Forecast daily boardings per line for [first_forecast_day, last_forecast_day].
 
-    Profile: the mean of the line's last ``history`` training days of the
-    same day type (weekdays also matched on weekday), falling back to the
-    mean of all its training days of that day type, then to 0.  Holidays on
+    Profile: the weighted mean of all the line's training days of the same
+    day type (weekdays also matched on weekday), where a day counts half as
+    much as one ``half_life_days`` later, falling back to the plain mean of
+    its training days of that day type, then to 0.  Holidays on
     weekdays are recognised through the trips' day type, so they borrow the
     Sunday profile.  Every line with training data gets one row per
     forecast day (its own date sequence is exploded, no cross join).
@@ -97,13 +98,12 @@ def ridership_forecast(
     train_days = trips.where(F.col("opd_date") < first).select("opd_date").distinct()
     history_rows = train.join(service_calendar(trips, train_days), "opd_date")
     key = F.when(F.col("daytype") == "Weekday", F.col("dow")).otherwise(F.lit(0))
-    recent = Window.partitionBy("line_id", "daytype", "k").orderBy(F.desc("opd_date"))
+    weight = F.pow(F.lit(0.5), F.datediff(first, "opd_date") / F.lit(half_life_days))
     exact = (
-        history_rows.withColumn("k", key)
-        .withColumn("r", F.row_number().over(recent))
-        .where(F.col("r") <= history)
+        history_rows.where(F.col("boardings").isNotNull())
+        .withColumns({"k": key, "weight": weight})
         .groupBy("line_id", "daytype", "k")
-        .agg(F.avg("boardings").alias("exact"))
+        .agg((F.sum(F.col("weight") * F.col("boardings")) / F.nullif(F.sum("weight"), F.lit(0.0))).alias("exact"))
     )
     broad = history_rows.groupBy("line_id", "daytype").agg(F.avg("boardings").alias("broad"))
     line_days = train.select("line_id").distinct().select(

@@ -124,24 +124,8 @@ def scheduled_travel_time(stop_visits: DataFrame, origin: int = HUB_POINT, block
     return dist.select(F.col("id").alias("point_id"), F.col("d").alias("travel_seconds"))
 
 
-def _times(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Sparse matrix product of (src, dst, a) relations."""
-    left = a.withColumnRenamed("dst", "mid").withColumnRenamed("a", "a1")
-    right = b.withColumnRenamed("src", "mid").withColumnRenamed("a", "a2")
-    return left.join(right, "mid").groupBy("src", "dst").agg(F.sum(F.col("a1") * F.col("a2")).alias("a"))
-
-
-def _apply(vec: DataFrame, mat: DataFrame) -> DataFrame:
-    """(id, v) pushed along (src, dst, a): v'(dst) = sum of v(src) * a(src, dst)."""
-    return (
-        vec.join(mat.withColumnRenamed("src", "id"), "id")
-        .groupBy(F.col("dst").alias("id"))
-        .agg(F.sum(F.col("v") * F.col("a")).alias("v"))
-    )
-
-
 def transfer_hub_rank(
-    stop_visits: DataFrame, damping: float = 0.85, tol: float = 1e-7, block: int = 4
+    stop_visits: DataFrame, damping: float = 0.85, tol: float = 1e-4, block: int = 4
 ) -> DataFrame:
     """PageRank of stop points over observed consecutive-stop movements (weighted edges).
 
@@ -151,36 +135,25 @@ def transfer_hub_rank(
     With uniform teleport and dangling mass spread uniformly, that vector is
     proportional to the fixed point of y = b + A y, with b = (1 - d)/N and A
     the damped transition matrix that simply drops the dangling points'
-    mass.  The same fixed point solves y = c + A^4 y with
-    c = (I + A + A^2 + A^3) b, which converges four times faster per step;
-    A^4 is a sparse product of the (sparse) movement graph with itself.  Each
-    step reads the previous vector once (one join, one aggregate), and one
+    mass.  Each step pushes the previous vector along the edges (one join, one
+    aggregate), so no table outgrows the edges and points, and one
     normalisation at the end gives the ranks.  The loop stops when no value
     moved by more than ``tol`` (relative) over a block of steps.
     """
     pairs = consecutive_stops(stop_visits).where(F.col("src") != F.col("dst"))
     weights = pairs.groupBy("src", "dst").agg(F.count("*").cast("double").alias("w"))
     out_w = weights.groupBy("src").agg(F.sum("w").alias("out"))
-    a1 = _checkpoint(weights.join(out_w, "src").select("src", "dst", (F.lit(damping) * F.col("w") / F.col("out")).alias("a")))
-    a2 = _checkpoint(_times(a1, a1))
-    a4 = _checkpoint(_times(a2, a2))
+    edges = _checkpoint(
+        weights.join(out_w, "src").select(F.col("src").alias("id"), "dst", (F.lit(damping) * F.col("w") / F.col("out")).alias("a"))
+    )
     vertices = _checkpoint(stop_visits.select(F.col("point_id").alias("id")).distinct())
-    n = vertices.count()
-    b = vertices.withColumn("v", F.lit((1.0 - damping) / n))
-
-    def full(partial: DataFrame) -> DataFrame:
-        return vertices.join(partial, "id", "left").select("id", F.coalesce("v", F.lit(0.0)).alias("v"))
-
-    ab = _checkpoint(full(_apply(b, a1)))
-    a2b = _checkpoint(full(_apply(b, a2)))
-    a3b = _checkpoint(full(_apply(ab, a2)))
-    terms = b.unionByName(ab).unionByName(a2b).unionByName(a3b)
-    c = _checkpoint(terms.groupBy("id").agg(F.sum("v").alias("c")))
-    y = c.select("id", F.col("c").alias("v"))
+    b = vertices.withColumn("v", F.lit((1.0 - damping) / max(vertices.count(), 1)))
+    y = b
     while True:
         prev = y
         for _ in range(block):
-            y = c.join(_apply(y, a4), "id", "left").select("id", (F.col("c") + F.coalesce("v", F.lit(0.0))).alias("v"))
+            pushed = y.join(edges, "id").select(F.col("dst").alias("id"), (F.col("v") * F.col("a")).alias("v"))
+            y = pushed.unionByName(b).groupBy("id").agg(F.sum("v").alias("v"))
         y = _checkpoint(y)
         moved = y.join(prev.select("id", F.col("v").alias("old")), "id").agg(
             F.max(F.abs(F.col("v") - F.col("old")) / F.col("old")).alias("m")

@@ -17,34 +17,16 @@ from busyard.schemas import STOP_VISITS
 from busyard.streaming.tables import ANY_AGE, merge_by_key
 
 
-def boardings_updates(stream: DataFrame, lateness_days: int | None = None) -> DataFrame:
+def boardings_updates(stream: DataFrame) -> DataFrame:
     """Streaming plan: distinct stop events, then totals per (opd_date, point_id).
 
-    By default the state keeps every event number ever seen, which is exact
-    for events arriving arbitrarily late (use the RocksDB state store).
-    With ``lateness_days`` a watermark on the service day bounds the state:
-    events of days older than the latest day seen minus ``lateness_days``
-    are dropped, and their state is evicted.
+    The state keeps every event number ever seen, so events may arrive
+    arbitrarily late (use the RocksDB state store).
     """
-    if lateness_days is not None:
-        stream = (
-            stream.withColumn("service_ts", F.col("opd_date").cast("timestamp"))
-            .withWatermark("service_ts", f"{int(lateness_days)} days")
-        )
-        deduped = stream.dropDuplicatesWithinWatermark(["event_no"])
-        keys = [F.col("service_ts"), "opd_date", "point_id"]
-    else:
-        deduped = stream.dropDuplicates(["event_no"])
-        keys = ["opd_date", "point_id"]
-    return (
-        deduped
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("events"),
-            F.sum("psngr_in").alias("boardings"),
-            F.sum("psngr_out").alias("alightings"),
-        )
-        .select("opd_date", "point_id", "events", "boardings", "alightings")
+    return stream.dropDuplicates(["event_no"]).groupBy("opd_date", "point_id").agg(
+        F.count("*").alias("events"),
+        F.sum("psngr_in").alias("boardings"),
+        F.sum("psngr_out").alias("alightings"),
     )
 
 
@@ -63,7 +45,6 @@ def run_stop_boardings_stream(
     checkpoint_path: str,
     files_per_batch: int | None = None,
     path_glob: str | None = None,
-    lateness_days: int | None = None,
 ) -> None:
     """Process every stop-event file now in ``source_dir`` and stop (restartable)."""
     reader = spark.readStream.schema(STOP_VISITS).option("maxFileAge", ANY_AGE)
@@ -71,7 +52,7 @@ def run_stop_boardings_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
-    updates = boardings_updates(reader.parquet(source_dir), lateness_days)
+    updates = boardings_updates(reader.parquet(source_dir))
     query = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)

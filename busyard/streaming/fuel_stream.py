@@ -1,13 +1,13 @@
 """Fuel-pump exports cleaned as they land, once per file name.
 
-The landing folder receives pump exports (one text file per copy; a later
-copy of the same name may arrive, edited or not).  The stream reads whole
-files, and each micro-batch:
+Pump exports arrive as copies of files (a later copy of the same name may
+arrive, edited or not), either in a landing folder or as the lines of a
+table.  Each micro-batch of the stream:
 
 1. keeps, per file name, its earliest copy in the batch and drops names
    already handled by earlier batches (a small table of processed names,
    partitioned by batch id);
-2. splits the copies into lines and runs the batch cleaning operators;
+2. runs the batch cleaning operators on their lines;
 3. overwrites, per file name, the cleaned tickets, the quarantined records
    and the loader workbook (a header-only workbook when nothing survives);
 4. records the names it handled under its own batch id.
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from busyard.operators import fuel
+from busyard.schemas import FUEL_TICKET_LINES
 from busyard.session import checkpoint_root
 from busyard.sources.workbook import workbook_fragments, write_xml_workbooks
 from busyard.streaming.tables import ANY_AGE, table_exists
@@ -51,6 +52,16 @@ def file_lines(copies: DataFrame) -> DataFrame:
     )
 
 
+def landed_lines(spark: SparkSession, folder: str, path_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Streaming frame of a table that holds the lines of every landed copy; a copy arrives whole."""
+    reader = spark.readStream.schema(FUEL_TICKET_LINES).option("maxFileAge", ANY_AGE)
+    if path_glob:
+        reader = reader.option("pathGlobFilter", path_glob)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
 def process_fuel_batch(batch: DataFrame, batch_id: int, equipment: DataFrame, output_dir: str) -> None:
     spark = batch.sparkSession
     out = output_dir.rstrip("/")
@@ -61,7 +72,7 @@ def process_fuel_batch(batch: DataFrame, batch_id: int, equipment: DataFrame, ou
         done = spark.read.parquet(processed_path).where(F.col("batch_id") < batch_id).select("file_name")
         copies = copies.join(done, "file_name", "left_anti")
     checkpoint_root(spark)
-    lines = file_lines(copies).checkpoint(eager=True)
+    lines = copies.select("file_name", "landed_at", "line_no", "line").checkpoint(eager=True)
     names = lines.select("file_name", "landed_at").distinct()
     if names.isEmpty():
         return
@@ -83,17 +94,13 @@ def process_fuel_batch(batch: DataFrame, batch_id: int, equipment: DataFrame, ou
     )
 
 
-def run_fuel_ticket_stream(
-    spark: SparkSession,
-    landing_dir: str,
-    equipment: DataFrame,
-    output_dir: str,
-    checkpoint_path: str,
-    files_per_batch: int | None = None,
-) -> None:
-    """Process every file now in the landing folder and stop (restartable)."""
+def run_fuel_ticket_stream(lines: DataFrame, equipment: DataFrame, output_dir: str, checkpoint_path: str) -> None:
+    """Process every copy that has landed by now and stop (restartable).
+
+    ``lines`` is a stream from ``landed_lines``, or from ``landed_files`` through ``file_lines``.
+    """
     query = (
-        landed_files(spark, landing_dir, files_per_batch)
+        lines
         .writeStream.option("checkpointLocation", checkpoint_path)
         .foreachBatch(lambda df, bid: process_fuel_batch(df, bid, equipment, output_dir))
         .trigger(availableNow=True)
