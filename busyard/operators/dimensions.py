@@ -102,17 +102,16 @@ def unmatched_dimension_days(
 ) -> DataFrame:
     """Per day, ids referenced by stops or trips that have no version valid that day.
 
-    ``distinct_stops`` holds one row per stop event.  Each reference kind is an
-    anti-join (id equality plus the validity range), then a count per
-    (day, kind, id).
+    ``distinct_stops`` holds one row per stop event.  References are counted
+    per (day, kind, id) first, so the anti-join (id equality plus the validity
+    range) meets a busy point once a day, not once a stop.
     """
 
     def unmatched(refs: DataFrame, dim: DataFrame, kind: str) -> DataFrame:
         d = dim.select(F.col("id").alias("__id"), "valid_from", "valid_until")
-        cond = (refs["id"] == d["__id"]) & refs["opd_date"].between(d["valid_from"], d["valid_until"])
-        return refs.join(d, cond, "left_anti").groupBy("opd_date", "id").count().select(
-            "opd_date", F.lit(kind).alias("kind"), "id", F.col("count").alias("rows")
-        )
+        counted = refs.groupBy("opd_date", "id").agg(F.count("*").alias("rows"))
+        cond = (counted["id"] == d["__id"]) & counted["opd_date"].between(d["valid_from"], d["valid_until"])
+        return counted.join(d, cond, "left_anti").select("opd_date", F.lit(kind).alias("kind"), "id", "rows")
 
     points = network_points.select(F.col("point_id").alias("id"), "valid_from", "valid_until")
     lines = network_names.where(F.col("kind") == "line").select(F.col("object_id").alias("id"), "valid_from", "valid_until")

@@ -73,6 +73,9 @@ def shift_day_assignment(
     days; ``half_open=True`` gives it to the later day only.
     """
     cin, cout = F.col("datetime_in"), F.col("datetime_out")
+    # A range around the days that the scan can apply; the exact test follows.
+    near = lambda time: _in_range(time, start, None if end is None else F.date_add(F.lit(end).cast("date"), 2 + int(shift_hours // 24)))
+    punches = punches.where(near(cin) | (cin.isNull() & near(cout)))
     days = (
         F.when(cin.isNotNull(), _owning_days(cin, half_open))
         .when(cout.isNotNull(), _owning_days(shift_time(cout, hours=-shift_hours), half_open))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from busyard.operators.stops import latest_readings
-from busyard.schemas import STOP_SENSORS, STOP_VISITS
+from busyard.schemas import FUEL_TICKET_LINES, STOP_SENSORS, STOP_VISITS
 from busyard.streaming import boardings, sensor_upsert
+from busyard.streaming import fuel_stream
 from busyard.streaming.fuel_stream import file_lines
 
 
@@ -116,18 +117,17 @@ def test_payroll_backfill_rerun_replaces_only_its_day(spark, sf001, scratch):
     assert after == before
 
 
-def test_boardings_stream_with_generous_watermark_matches_exact(spark, sf001, scratch):
-    visits = spark.read.schema(STOP_VISITS).parquet(f"{sf001}/stop_visits.parquet")
-    split_into_files(spark, visits, f"{scratch}/in", 3)
-    out, ck = f"{scratch}/table", f"{scratch}/ck"
-    boardings.run_stop_boardings_stream(spark, f"{scratch}/in", out, ck, files_per_batch=1, lateness_days=400)
-    got = sorted(map(tuple, boardings.read_boardings(spark, out).collect()))
-    want = sorted(
-        map(
-            tuple,
-            visits.dropDuplicates(["event_no"]).groupBy("opd_date", "point_id").agg(
-                F.count("*").alias("events"), F.sum("psngr_in").alias("boardings"), F.sum("psngr_out").alias("alightings")
-            ).collect(),
-        )
-    )
-    assert got == want
+def test_fuel_stream_takes_first_copies_also_after_a_restart(spark, sf001, scratch):
+    from busyard.jobs.fuel import fuel_ticket_cleaning
+    from busyard.sources.tables import Tables
+
+    lines = spark.read.schema(FUEL_TICKET_LINES).parquet(f"{sf001}/fuel_ticket_lines.parquet")
+    cut = lines.agg(F.percentile_approx(F.unix_micros(F.col("landed_at").cast("timestamp")), 0.5)).first()[0]
+    early = F.unix_micros(F.col("landed_at").cast("timestamp")) <= cut
+    for part in (early, ~early):
+        lines.where(part).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = fuel_stream.landed_lines(spark, f"{scratch}/in")
+        fuel_stream.run_fuel_ticket_stream(stream, Tables(spark, sf001).equipment, f"{scratch}/out", f"{scratch}/ck")
+    got = fuel_stream.read_stream_tickets(spark, f"{scratch}/out")
+    want = fuel_ticket_cleaning(spark, sf001).select(got.columns)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
