@@ -142,6 +142,15 @@ def test_url_rules_and_templates(spark):
     assert (found[7].rule, found[7].verdict, found[999].host) == ("example/item/7", "allow", "")
 
 
+def test_small_bad_hosts_are_blocked(spark):
+    hosts = [(f"{kind}{n}.example", n) for kind, most in (("bad", 5), ("good", 12)) for n in range(1, most + 1)]
+    urls = [f"http://{host}/{page}" for host, n in hosts for page in [*range(n), "new"]]
+    pages = spark.createDataFrame(list(enumerate([*urls, "http://unknown.example/0"])), "page_id long, url string")
+    bad = F.when((F.col("path") != "/new") & (F.col("host") != "unknown.example"), F.startswith("host", F.lit("bad")).cast("int"))
+    found = url_filter.filter_urls(pages, [], bad).collect()
+    assert {(r.host, r.path) for r in found if r.verdict == "block"} == {(r.host, r.path) for r in found if r.host.startswith("bad")}
+
+
 def test_site_classifier_on_held_out_texts(spark):
     rng = random.Random(1)
     good, poor = [[f"{p}{i}" for i in range(40)] for p in ("g", "p")]
