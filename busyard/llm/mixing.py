@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from busyard.llm.tables import saved
+from busyard.llm.tables import ROW_KEY, saved, with_row_key
 from busyard.llm.words import words
 
 #: Words in a block.
@@ -86,7 +86,14 @@ def mix(docs: DataFrame, weight: Column, *, max_epochs: int = 3, block: int = BL
     repeats and is at most ``max_epochs`` times the size.  Every input row
     gives one row; the same input and seed give the same result.
     """
-    sized = saved(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")), "sizes")
+    return _takes(docs, ["doc_id"], weight, max_epochs, block, seed)
+
+
+def _takes(docs: DataFrame, keys: list[str], weight: Column, max_epochs: int, block: int, seed: int) -> DataFrame:
+    """``mix`` with the columns ``keys`` of every row in place of ``doc_id``."""
+    # Rows without an id are dealt and ordered by their text.
+    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("unnamed")
+    sized = saved(docs.select(*keys, "source", unnamed, F.size(words(F.col("text"))).cast("long").alias("size")), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     placed = sources.withColumn("place", F.row_number().over(Window.partitionBy().orderBy(F.asc_nulls_last("source"))) - 1)
     targets = source_targets(placed.withColumn("weight", weight), max_epochs)
@@ -95,7 +102,7 @@ def mix(docs: DataFrame, weight: Column, *, max_epochs: int = 3, block: int = BL
         F.col("source").alias("of"), "source_size", "target", "seats", F.ceil(F.col("n_docs") / SHARD_DOCS).alias("n_shards")
     ), "quotas")
 
-    ticket = F.xxhash64(F.lit(seed), "doc_id")
+    ticket = F.xxhash64(F.lit(seed), "doc_id", "unnamed")
     dealt = sized.join(quotas, F.col("source").eqNullSafe(F.col("of"))).withColumn("shard", F.pmod(ticket, F.col("n_shards")))
     shards = dealt.groupBy("of", "shard").agg(
         F.sum("size").alias("claim"), F.first("seats").alias("places")
@@ -104,14 +111,14 @@ def mix(docs: DataFrame, weight: Column, *, max_epochs: int = 3, block: int = BL
         F.col("of").alias("quota_of"), F.col("shard").alias("quota_shard"), F.col("claim").alias("shard_size"),
         F.least(F.col("seats") * block, F.col("claim") * max_epochs).alias("quota"),
     )
-    ahead = Window.partitionBy("of", "shard").orderBy(F.xxhash64(F.lit(seed), F.lit("order"), "doc_id"), "doc_id", "size")
+    ahead = Window.partitionBy("of", "shard").orderBy(F.xxhash64(F.lit(seed), F.lit("order"), "doc_id", "unnamed"), *keys, "size")
     passes = F.when(F.col("shard_size") > 0, F.floor(F.col("quota") / F.col("shard_size"))).otherwise(0)
     rest = F.col("quota") - passes * F.col("shard_size") - F.col("before")
     return (
         dealt.withColumn("before", F.coalesce(F.sum("size").over(ahead.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
         .join(shard_quotas, F.col("of").eqNullSafe(F.col("quota_of")) & (F.col("shard") == F.col("quota_shard")))
         .select(
-            "doc_id", "size", "source_size", "target",
+            *keys, "size", "source_size", "target",
             (passes * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))).cast("long").alias("taken"),
         )
     )
@@ -121,11 +128,13 @@ def mixed_documents(docs: DataFrame, weight: Column, *, max_epochs: int = 3, blo
     """The mix as documents: whole copies, and a shortened one where a quota ends.
 
     Documents the mix does not use are left out.  Columns are unchanged;
-    ``n_chars`` follows a shortened text.
+    ``n_chars`` follows a shortened text.  Rows count one by one, also those
+    without an id or with the same one.
     """
-    takes = mix(docs, weight, max_epochs=max_epochs, block=block, seed=seed).where("taken > 0")
-    takes = takes.groupBy("doc_id").agg(F.max("size").alias("_size"), F.max("taken").alias("_taken"))
-    copies = docs.join(takes, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")))))
+    rows = with_row_key(docs)
+    takes = _takes(rows, ["doc_id", ROW_KEY], weight, max_epochs, block, seed).where("taken > 0")
+    takes = takes.select(ROW_KEY, F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    copies = rows.join(takes, ROW_KEY).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")))))
     left = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
     shortened = F.array_join(F.slice(words(F.col("text")), F.lit(1), left.cast("int")), " ")
     out = copies.withColumn("text", F.when(left < F.col("_size"), shortened).otherwise(F.col("text")))

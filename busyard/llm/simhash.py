@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from busyard.llm.components import connected_components
-from busyard.llm.tables import saved
+from busyard.llm.tables import ROW_KEY, saved, with_row_key
 
 BITS = 64
 _BLOCKS = 3
@@ -124,23 +124,30 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 3, distance: int =
     """Group documents whose fingerprints are linked, directly or through others.
 
     Returns ``doc_id``, ``fingerprint`` (signed long) and ``component_id``, the
-    smallest ``doc_id`` of the group, for every input row.  A text without
-    words has fingerprint 0 and links like any other.
+    smallest ``doc_id`` of the group, for every input row.  Rows without an id
+    take part like any other; a group of only such rows has no
+    ``component_id``.  A text without words has fingerprint 0 and links like
+    any other.
     """
     prints = saved(with_fingerprints(docs, shingle_words), "fingerprints")
+    groups = connected_components(links(prints, distance))
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    named = links(prints, distance)
-    for end in ("a", "b"):
-        ids = firsts.select(F.col("fingerprint").alias(end), F.col("first_id").alias(f"{end}_id"))
-        named = named.join(ids, end)
-    groups = connected_components(named.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
-    of_print = firsts.join(groups, F.col("first_id") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "first_id").alias("component_id")
+    grouped = firsts.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group")
     )
+    named = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    of_print = grouped.join(named, "group").select("fingerprint", "component_id")
     return prints.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, distance: int = 3) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of every group, columns unchanged."""
-    kept = near_duplicates(docs, shingle_words=shingle_words, distance=distance).where("doc_id = component_id")
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep one row of every group, columns unchanged.
+
+    It is the one with the smallest ``doc_id``; rows without an id come last.
+    Of rows that share the id, one stays.
+    """
+    rows = with_row_key(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY).alias("doc_id")
+    groups = near_duplicates(rows.select(key, "text"), shingle_words=shingle_words, distance=distance)
+    kept = groups.where("doc_id = component_id").select(f"doc_id.{ROW_KEY}")
+    return rows.join(kept, ROW_KEY, "left_semi").select(docs.columns)

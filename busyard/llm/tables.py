@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from busyard.session import scratch_path
 
+ROW_KEY = "_row"
+
 
 def saved(table: DataFrame, purpose: str) -> DataFrame:
     """Write ``table`` once and read it back, so that later steps never redo it.
@@ -15,3 +18,12 @@ def saved(table: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(table.sparkSession, purpose)
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def with_row_key(table: DataFrame) -> DataFrame:
+    """Add ``ROW_KEY``, a number of its own for every row, also for equal ones.
+
+    The table is saved with it, since Spark may number the rows differently
+    when it computes them again.
+    """
+    return saved(table.withColumn(ROW_KEY, F.monotonically_increasing_id()), "numbered-rows")

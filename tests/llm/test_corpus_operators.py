@@ -88,6 +88,14 @@ def test_near_duplicate_groups(docs):
     assert groups[25] == groups[26] == groups[27]
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, two, three = (" ".join(f"{p}{i}" for i in range(60)) for p in "abc")
+    rows = [(None, one), (None, two), (5, three), (5, three), (None, three), (6, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [(r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=lambda r: r[1]) == [(None, one), (None, two), (5, three)]
+
+
 def test_phrases_and_near_phrases(spark):
     docs = spark.createDataFrame([(1, "x The quick brown fox jumps"), (2, "the quick red brown fox"), (3, None)], "doc_id long, text string")
     items = spark.createDataFrame([(7, "quick, BROWN fox"), (8, None), (9, "")], "item_id long, text string")
@@ -113,6 +121,13 @@ def test_mix_reaches_targets(spark):
     assert abs(sum(r.taken for r in mix) - sum(r.size for r in mix)) <= 8
 
 
+def test_mixed_documents_count_every_row(spark):
+    rows = [(None, "a " * 30, "s"), (None, "b " * 10, "s"), (4, "c " * 20, "s"), (4, "d " * 40, "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mixed_documents(docs, F.lit(1), block=1).collect()
+    assert Counter(r.text for r in mixed) == Counter(r[1] for r in rows)
+
+
 def test_hilbert_neighbours_and_even_shards(spark):
     grid = np.array([(x, y, z) for x in range(8) for y in range(8) for z in range(8)])
     path = grid[np.argsort(sharding.hilbert_index(grid, 3))]
