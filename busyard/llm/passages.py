@@ -144,7 +144,7 @@ def repeated_runs(docs: DataFrame, window: int, gram: int, split: Callable, join
     wanted = back.where("_back").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
     # A left join on all texts, as in ``without_spans``: Spark shuffles them once for both.
     pieces = texts.join(wanted, "doc_id", "left").select("doc_id", "text", "keys").mapInArrow(cut, RUN_SCHEMA)
-    return pieces.repartition("key").sortWithinPartitions("key", "doc_id", "at")
+    return pieces.repartition("key").sortWithinPartitions("key", "doc_id", "at", "piece")
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -123,6 +123,26 @@ def _bytes(texts: list[bytes]) -> tuple[np.ndarray, int, bytes]:
     return eight_bytes(np.frombuffer(data, np.uint8)), 8, data
 
 
+def _once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted runs without those that a row repeated in the corpus brings again.
+
+    Neither of two equal rows stands earlier, so they must not be compared.
+    The spans found for one of them hold for both.
+    """
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = batch if last is None else pa.concat_batches([last, batch])
+        same = np.logical_and.reduce([c[1:] == c[:-1] for c in (rows.column(i).to_numpy() for i in range(3))])
+        fresh = np.ones(rows.num_rows, bool)
+        fresh[0] = last is None
+        for i in np.flatnonzero(same).tolist():
+            fresh[i + 1] = rows.column(4)[i] != rows.column(4)[i + 1]
+        last = rows.slice(rows.num_rows - 1)
+        yield batch if fresh[-batch.num_rows:].all() else rows.take(pa.array(np.flatnonzero(fresh)))
+
+
 def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Rows, sorted by key, in shards that end where a key does if they can."""
     held: list[pa.RecordBatch] = []
@@ -154,7 +174,7 @@ def _spans(docs: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Record
 def _find(batches: Iterator[pa.RecordBatch], window: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
     """Spans of repeated windows in one shuffle partition."""
     open_key, seen = None, None  # sorted windows of a key that fills more than one shard
-    for rows in _shards(batches, shard_bytes):
+    for rows in _shards(_once(batches), shard_bytes):
         keys = rows.column(0).to_numpy()
         same = keys[1:] == keys[:-1]
         alone = ~(np.concatenate([[False], same]) | np.concatenate([same, [False]]))
@@ -206,6 +226,7 @@ def repeated_spans(docs: DataFrame, window: int = 100, shard_bytes: int = SHARD_
     """``(doc_id, start, stop)``: byte spans whose windows also start earlier.
 
     Earlier means in a smaller ``doc_id``, or further ahead in the same text.
+    A row that occurs several times is one text.
     Spans of one document may overlap.  Rows without an id or a text have none.
     """
     found = repeated_runs(docs, window, GRAM, bytes, _bytes, _loops, SLICE_BYTES, across=False)

@@ -70,6 +70,19 @@ def test_repeated_bytes_also_across_shards(docs):
     assert cover(whole) == cover(tiny)
 
 
+def test_repeated_rows_keep_their_text(spark):
+    rng = random.Random(8)
+    one, two = ("".join(rng.choices("abcdefgh", k=400)) for _ in range(2))
+    rows = [(1, one), (1, one), (2, two + one[:150]), (2, two + one[:150]), (3, two), (4, two[:200] * 2), (4, two[:200] * 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = sorted((r.doc_id, r.left.n_bytes - r.left.n_removed) for r in repeated_bytes.remove_repeated_bytes(docs).collect())
+    assert left == [(1, 400), (1, 400), (2, 400), (2, 400), (3, 0), (4, 0), (4, 0)]
+    looped = spark.createDataFrame([(1, one + one), (1, one + one)], "doc_id long, text string")
+    for size in (1 << 19, 1):
+        spans = repeated_bytes.repeated_spans(looped, shard_bytes=size).collect()
+        assert {b for s in spans for b in range(s.start, s.stop)} == set(range(400, 800))
+
+
 def test_fingerprints_and_links(spark):
     rng = random.Random(3)
     base = [rng.getrandbits(64) for _ in range(40)]
