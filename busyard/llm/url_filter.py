@@ -10,6 +10,7 @@ what counts as high follow from the labels.
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +18,6 @@ from pyspark.sql import functions as F
 
 from busyard.llm.tables import saved
 
-#: Path segments that can tell templates apart; the rest of a path is one ``*``.
-DEPTH = 3
 #: Steps between 0 and 1 in which a threshold is sought.
 _STEPS = 1000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -52,19 +51,30 @@ def path_templates(urls: DataFrame, max_values: int = 20) -> DataFrame:
     """Add ``template`` to rows with ``host`` and ``path``.
 
     Level by level, a segment is replaced by ``*`` where its place in the tree
-    holds more than ``max_values`` different ones.  Values are counted after
-    equal ones are merged, so a very large host costs no more than its variety.
+    holds more than ``max_values`` different ones, down to the last segment of
+    the longest path.  Equal paths are merged first, and a branch with at most
+    ``max_values`` paths is finished at once, since no place in it can hold
+    more; so deep levels only see crowded branches.
     """
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    tree = saved(urls.withColumn("_segments", segments).withColumn("template", F.lit("")), "template-tree")
-    for level in range(DEPTH):
+    paths = urls.select("host", "path").distinct().withColumns({"_segments": segments, "template": F.lit("")})
+    tree, finished, level = saved(paths, "template-tree"), [], 0
+    while True:
         segment = F.get("_segments", F.lit(level))
-        values = tree.select("host", "template", segment.alias("_value")).where("_value is not null").distinct()
-        variety = values.groupBy("host", "template").agg(F.count("*").alias("_variety"))
-        name = F.when(segment.isNull(), "").otherwise(F.concat(F.lit("/"), F.when(F.col("_variety") > max_values, "*").otherwise(segment)))
-        tree = saved(tree.join(variety, ["host", "template"], "left").withColumn("template", F.concat("template", name)).drop("_variety"), "template-tree")
-    deeper = F.when(F.size("_segments") > DEPTH, "/*").otherwise("")
-    return tree.withColumn("template", F.concat("template", deeper)).drop("_segments")
+        finished.append(tree.where(segment.isNull()).select("host", "path", "template"))
+        tree = tree.where(segment.isNotNull())
+        if tree.isEmpty():
+            break
+        values = tree.groupBy("host", "template", segment.alias("_value")).agg(F.count("*").alias("_paths"))
+        branches = values.groupBy("host", "template").agg(F.count("*").alias("_variety"), F.sum("_paths").alias("_paths"))
+        few = F.col("_paths") <= max_values
+        rest = F.array_join(F.slice("_segments", level + 1, F.size("_segments")), "/")
+        name = F.when(few, rest).when(F.col("_variety") > max_values, "*").otherwise(segment)
+        tree = saved(tree.join(branches, ["host", "template"]).select(
+            "host", "path", F.when(~few, F.col("_segments")).alias("_segments"), F.concat("template", F.lit("/"), name).alias("template")
+        ), "template-tree")
+        level += 1
+    return urls.join(reduce(DataFrame.unionByName, finished), ["host", "path"])
 
 
 def _bad_share(n: Column, n_bad: Column, host_n: Column, host_bad: Column, overall: float, strength: float, similar: float) -> Column:
@@ -154,7 +164,7 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], bad: Column, *,
     stands for this is found on held-out labels.
     """
     judged = with_host_and_path(pages.select("page_id", "url")).withColumn("rule", matching_rule(rules)).drop("url")
-    labelled = path_templates(judged.withColumn("bad", bad.cast("int")))
+    labelled = saved(path_templates(saved(judged.withColumn("bad", bad.cast("int")), "judged-urls")), "labelled-urls")
     scores, threshold = template_scores(labelled, max_bad_share=max_bad_share)
     verdict = F.when(F.col("bad_share") > threshold, "block").otherwise("allow")
     return labelled.join(scores, ["host", "template"]).select(

@@ -170,6 +170,16 @@ def test_url_rules_and_templates(spark):
     assert (found[7].rule, found[7].verdict, found[999].host) == ("example/item/7", "allow", "")
 
 
+def test_deep_branches_are_told_apart(spark):
+    urls = [f"http://a.example/2024/01/15/x/{kind}/{i}/end" for kind in ("casino", "news") for i in range(40)]
+    pages = spark.createDataFrame(list(enumerate([*urls, urls[0], "http://a.example/2023/1/2/3/4"])), "page_id long, url string")
+    bad = F.when(F.col("page_id") % 2 == 0, F.contains("path", F.lit("casino")).cast("int"))
+    found = {r.page_id: (r.template, r.verdict) for r in url_filter.filter_urls(pages, [], bad).collect()}
+    casino, news = ("/2024/01/15/x/casino/*/end", "block"), ("/2024/01/15/x/news/*/end", "allow")
+    assert [found[i] for i in range(81)] == [casino] * 40 + [news] * 40 + [casino]
+    assert found[81][0] == "/2023/1/2/3/4"
+
+
 def test_small_bad_hosts_are_blocked(spark):
     hosts = [(f"{kind}{n}.example", n) for kind, most in (("bad", 5), ("good", 12)) for n in range(1, most + 1)]
     urls = [f"http://{host}/{page}" for host, n in hosts for page in [*range(n), "new"]]
