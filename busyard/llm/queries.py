@@ -21,7 +21,9 @@ from busyard.llm import (
     simhash,
     site_quality,
     url_filter,
+    warc,
 )
+from busyard.session import scratch_path
 
 URL_RULES = [
     ("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"),
@@ -116,3 +118,16 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad = F.when(spam | (F.col("rule.verdict") == "block"), 1).when(F.col("rule.verdict") == "allow", 0)
     judged = url_filter.filter_urls(_table(spark, tables_dir, "pages"), URL_RULES, bad)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "bad_share")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages as WARC files, and list the captures that the archives hold."""
+    path = scratch_path(spark, "page-archive")
+    pages = _table(spark, tables_dir, "pages").select(F.col("page_id").alias("capture_id"), "url", F.col("html").alias("payload"))
+    warc.write_captures(pages, path, date="2024-01-01T00:00:00Z")
+    captures = warc.assemble_captures(warc.read_records(spark, path).drop("payload"))
+    page = lambda record: warc.capture_id(F.col(record)).cast("long")
+    return captures.select(
+        page("capture.record_id").alias("page_id"), "capture.payload_bytes", "capture.payload_digest",
+        F.col("capture.type").alias("record_type"), page("capture.refers_to").alias("refers_to"),
+    )
