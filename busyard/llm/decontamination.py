@@ -20,10 +20,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from busyard.llm.tables import saved
+from busyard.llm.tables import ROW_KEY, saved, with_row_key
 
 #: In lower-cased UTF-8: ASCII letters and digits, and everything beyond ASCII.
 TERM = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -34,7 +34,7 @@ SEGMENT_WORDS = 1 << 20
 #: Benchmark words looked up in one scan; a larger benchmark takes several.
 BLOCK_WORDS = 1 << 20
 
-INDEX_SCHEMA = "doc_ids array<long>, lengths array<int>, terms array<binary>, counts array<int>, positions binary"
+_INDEX_SCHEMA = "doc_ids array<{}>, lengths array<int>, terms array<binary>, counts array<int>, positions binary"
 
 
 def terms(text: str | None) -> list[bytes]:
@@ -45,7 +45,7 @@ def _starts(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths[:-1] + HOLE)]).astype(np.int64)
 
 
-def _segment(doc_ids: list[int | None], lengths: list[int], tokens: list[bytes]) -> pa.RecordBatch:
+def _segment(doc_ids: list, id_type: pa.DataType, lengths: list[int], tokens: list[bytes]) -> pa.RecordBatch:
     sizes = np.array(lengths, dtype=np.int64)
     first_token = np.cumsum(sizes) - sizes
     positions = np.arange(len(tokens)) + np.repeat(_starts(sizes) - first_token, sizes)
@@ -60,14 +60,17 @@ def _segment(doc_ids: list[int | None], lengths: list[int], tokens: list[bytes])
         "positions": positions[order].astype("<i4").tobytes(),
     }
     schema = pa.schema({
-        "doc_ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int32()), "terms": pa.list_(pa.binary()),
+        "doc_ids": pa.list_(id_type), "lengths": pa.list_(pa.int32()), "terms": pa.list_(pa.binary()),
         "counts": pa.list_(pa.int32()), "positions": pa.binary(),
     })
     return pa.RecordBatch.from_pylist([row], schema)
 
 
 def build_index(docs: DataFrame, segment_words: int = SEGMENT_WORDS) -> DataFrame:
-    """Store the postings of every term of every text; NULL texts have none."""
+    """Store the postings of every term of every text; NULL texts have none.
+
+    ``doc_id`` may have any type; NULL ids are kept like others.
+    """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, lengths, tokens = [], [], []
@@ -78,12 +81,12 @@ def build_index(docs: DataFrame, segment_words: int = SEGMENT_WORDS) -> DataFram
                 lengths.append(len(found))
                 tokens += found
                 if len(tokens) >= segment_words:
-                    yield _segment(ids, lengths, tokens)
+                    yield _segment(ids, batch.schema.field(0).type, lengths, tokens)
                     ids, lengths, tokens = [], [], []
         if ids:
-            yield _segment(ids, lengths, tokens)
+            yield _segment(ids, batch.schema.field(0).type, lengths, tokens)
 
-    return saved(docs.select("doc_id", "text").mapInArrow(segments, INDEX_SCHEMA), "postings")
+    return saved(docs.select("doc_id", "text").mapInArrow(segments, _INDEX_SCHEMA.format(dict(docs.dtypes)["doc_id"])), "postings")
 
 
 def _find(phrase: np.ndarray, first: np.ndarray, counts: np.ndarray, positions: np.ndarray, slack: int) -> np.ndarray:
@@ -140,7 +143,8 @@ def _lookup(items: list[tuple[str, list[bytes]]], window: int, slack: int):
                     doc, at = doc[inside], at[inside]
                     for k in np.unique(doc):
                         out.append({"doc_id": row["doc_ids"].values[int(k)].as_py(), "item_id": item_id, "hits": at[doc == k].tolist()})
-                yield pa.RecordBatch.from_pylist(out, pa.schema({"doc_id": pa.int64(), "item_id": pa.string(), "hits": pa.list_(pa.int32())}))
+                id_type = batch.schema.field("doc_ids").type.value_type
+                yield pa.RecordBatch.from_pylist(out, pa.schema({"doc_id": id_type, "item_id": pa.string(), "hits": pa.list_(pa.int32())}))
 
     return search
 
@@ -162,11 +166,11 @@ def matches(index: DataFrame, benchmark: DataFrame, *, window: int = 10, slack:
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id is not null and text is not null")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, -(-total // (6 * block_words)))
-    found = None
+    id_type, found = index.schema["doc_ids"].dataType.elementType.simpleString(), None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         held = [(r.item_id, words) for r in rows if (words := terms(r.text))]
-        part = index.mapInArrow(_lookup(held, window, slack), "doc_id long, item_id string, hits array<int>")
+        part = index.mapInArrow(_lookup(held, window, slack), f"doc_id {id_type}, item_id string, hits array<int>")
         found = part if found is None else found.unionByName(part)
     return found
 
@@ -193,7 +197,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 10, sl
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window: int = 10, slack: int = 0) -> DataFrame:
-    """The documents that share no phrase with the benchmark, columns unchanged."""
-    found = matches(build_index(docs), benchmark, window=window, slack=slack)
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, *, window: int = 10, slack: int = 0, row_key: Column | None = None
+) -> DataFrame:
+    """The documents that share no phrase with the benchmark, columns unchanged.
+
+    Each row is judged by its own text, also without an id or with the id of
+    another row.  ``row_key`` is a key of the rows, if they have one.
+    """
+    rows = with_row_key(docs, row_key)
+    index = build_index(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"))
+    found = matches(index, benchmark, window=window, slack=slack).select(F.col("doc_id").alias(ROW_KEY)).distinct()
+    return rows.join(saved(found, "contaminated"), ROW_KEY, "left_anti").select(docs.columns)

@@ -124,16 +124,19 @@ def _takes(docs: DataFrame, keys: list[str], weight: Column, max_epochs: int, bl
     )
 
 
-def mixed_documents(docs: DataFrame, weight: Column, *, max_epochs: int = 3, block: int = BLOCK, seed: int = 0) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame, weight: Column, *, max_epochs: int = 3, block: int = BLOCK, seed: int = 0, row_key: Column | None = None
+) -> DataFrame:
     """The mix as documents: whole copies, and a shortened one where a quota ends.
 
     Documents the mix does not use are left out.  Columns are unchanged;
     ``n_chars`` follows a shortened text.  Rows count one by one, also those
-    without an id or with the same one.
+    without an id or with the same one.  ``row_key`` is a key of the rows, if
+    they have one.
     """
-    rows = with_row_key(docs)
+    rows = with_row_key(docs, row_key)
     takes = _takes(rows, ["doc_id", ROW_KEY], weight, max_epochs, block, seed).where("taken > 0")
-    takes = takes.select(ROW_KEY, F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    takes = saved(takes.select(ROW_KEY, F.col("size").alias("_size"), F.col("taken").alias("_taken")), "takes")
     copies = rows.join(takes, ROW_KEY).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")))))
     left = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
     shortened = F.array_join(F.slice(words(F.col("text")), F.lit(1), left.cast("int")), " ")

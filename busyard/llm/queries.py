@@ -23,6 +23,7 @@ from busyard.llm import (
     url_filter,
     warc,
 )
+from busyard.llm.tables import saved
 from busyard.session import scratch_path
 
 URL_RULES = [
@@ -125,7 +126,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "page-archive")
     pages = _table(spark, tables_dir, "pages").select(F.col("page_id").alias("capture_id"), "url", F.col("html").alias("payload"))
     warc.write_captures(pages, path, date="2024-01-01T00:00:00Z")
-    captures = warc.assemble_captures(warc.read_records(spark, path).drop("payload"))
+    records = saved(warc.read_records(spark, path).drop("payload"), "warc-records")
+    captures = warc.assemble_captures(records)
     page = lambda record: warc.capture_id(F.col(record)).cast("long")
     return captures.select(
         page("capture.record_id").alias("page_id"), "capture.payload_bytes", "capture.payload_digest",

@@ -140,14 +140,16 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 3, distance: int =
     return prints.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, distance: int = 3) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, distance: int = 3, row_key: Column | None = None) -> DataFrame:
     """Keep one row of every group, columns unchanged.
 
     It is the one with the smallest ``doc_id``; rows without an id come last.
-    Of rows that share the id, one stays.
+    Of rows that share the id, one stays.  ``row_key`` is a key of the rows, if
+    they have one.
     """
-    rows = with_row_key(docs)
+    rows = with_row_key(docs, row_key)
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY).alias("doc_id")
     groups = near_duplicates(rows.select(key, "text"), shingle_words=shingle_words, distance=distance)
-    kept = groups.where("doc_id = component_id").select(f"doc_id.{ROW_KEY}")
-    return rows.join(kept, ROW_KEY, "left_semi").select(docs.columns)
+    # Few rows go.  Saved, their size is known, and Spark need not shuffle the texts for them.
+    dropped = saved(groups.where("doc_id <> component_id").select(f"doc_id.{ROW_KEY}"), "near-duplicates")
+    return rows.join(dropped, ROW_KEY, "left_anti").select(docs.columns)
