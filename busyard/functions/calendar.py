@@ -77,6 +77,11 @@ def shift_time(ts: Column | str, hours: float = 0, minutes: float = 0, days: int
     return _col(ts) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(total_seconds).cast("decimal(18,6)"))
 
 
+def service_moment(day: Column | str, seconds: Column | str) -> Column:
+    """Wall-clock time of a service-day time: its day's midnight plus the seconds, ignoring clock changes."""
+    return day_start(day) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), _col(seconds).cast("decimal(18,6)"))
+
+
 def day_start(d: Column | str) -> Column:
     """Midnight (wall clock) at the start of a date or timestamp's day."""
     return F.to_date(_col(d)).cast("timestamp_ntz")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from busyard.operators import fleet, fuel
+from busyard.operators import fleet, fuel, fuel_checks
 from busyard.session import scratch_path
 from busyard.sources.tables import Tables
 from busyard.sources.workbook import workbook_fragments, write_xml_workbooks
@@ -81,3 +81,12 @@ def fuel_workbook_render(spark: SparkSession, tables_dir: str, out_path: str | N
 def fuel_ticket_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Malformed records of every landed copy with file, landing time, line number, text and reason."""
     return fuel.ticket_quarantine(Tables(spark, tables_dir).fuel_ticket_lines)
+
+
+def fuel_odometer_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ticket's odometer beside the vehicle's last reading on the road before fueling."""
+    t = Tables(spark, tables_dir)
+    return fuel_checks.fuel_odometer_check(
+        fuel.clean_tickets(t.fuel_ticket_lines, t.equipment), fleet.electric_vehicles(t.equipment),
+        t.stop_visits, t.stop_sensors, t.trips, t.network_names,
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busyard.operators import dimensions, fleet, ridership, snapshots, stops
+from busyard.operators import dimensions, fleet, flows, ridership, service, snapshots, stops
 from busyard.sources.tables import Tables
 
 
@@ -171,3 +171,21 @@ def duplicate_operator_departures(spark: SparkSession, tables_dir: str) -> DataF
 def stops_without_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return ridership.stops_without_readings(t.stop_visits, t.stop_sensors)
+
+
+def network_version_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop points, lines and vehicles with at most one version on any day."""
+    t = Tables(spark, tables_dir)
+    return dimensions.network_version_timeline(t.network_points, t.network_names)
+
+
+def origin_destination_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated riders between stop points, per line."""
+    t = Tables(spark, tables_dir)
+    return flows.origin_destination_flows(t.stop_visits, t.trips)
+
+
+def monthly_service_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Service supplied and consumed per month and type of service."""
+    t = Tables(spark, tables_dir)
+    return service.monthly_service_report(t.stop_visits, t.stop_sensors, t.trips, t.network_names, t.fleet_register)

@@ -8,7 +8,7 @@ multiply fact rows, exactly as the extract's joins do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -47,6 +47,40 @@ def vehicle_versions(network_names: DataFrame) -> DataFrame:
     )
 
 
+def version_timeline(versions: DataFrame, keys: list[str], valid_from: str = "valid_from", valid_until: str = "valid_until") -> DataFrame:
+    """Mended versions: on any day at most one version of each ``keys`` holds.
+
+    Of versions valid on a day, the one with the latest ``valid_from`` keeps it.
+    Each unbroken run of days that a version keeps is a row, with
+    ``version_from``, the version's original start.  Days without a version stay
+    without one; a version that ends before it starts holds on no day.
+
+    The versions' starts and ends cut the days into stretches; each stretch
+    finds its version, and stretches of one version that adjoin are joined.
+    """
+    others = [c for c in versions.columns if c not in (*keys, valid_from, valid_until)]
+    version = F.struct(valid_from, valid_until, *others).alias("__version")
+    held = versions.where(F.col(valid_from) <= F.col(valid_until)).select(*keys, version)
+    edges = held.select(*keys, F.explode(F.array(f"__version.{valid_from}", F.date_add(f"__version.{valid_until}", 1))).alias("__start")).distinct()
+    order = Window.partitionBy(*keys).orderBy("__start")
+    stretches = edges.withColumn("__end", F.date_sub(F.lead("__start").over(order), 1)).where(F.col("__end").isNotNull())
+    covered = F.col("__start").between(F.col(f"__version.{valid_from}"), F.col(f"__version.{valid_until}"))
+    kept = stretches.join(held, keys).where(covered).groupBy(*keys, "__start", "__end").agg(F.max("__version").alias("__version"))
+    goes_on = (F.date_add(F.lag("__end").over(order), 1) == F.col("__start")) & (F.lag("__version").over(order) == F.col("__version"))
+    runs = kept.withColumn("__new", F.when(goes_on, 0).otherwise(1)).withColumn("__run", F.sum("__new").over(order))
+    return runs.groupBy(*keys, "__run", "__version").agg(F.min("__start").alias("__start"), F.max("__end").alias("__end")).select(
+        *keys, F.col("__start").alias(valid_from), F.col("__end").alias(valid_until),
+        F.col(f"__version.{valid_from}").alias("version_from"), *(F.col(f"__version.{c}").alias(c) for c in others),
+    )
+
+
+def network_version_timeline(network_points: DataFrame, network_names: DataFrame) -> DataFrame:
+    """Stop points, lines and vehicles with at most one version on any day."""
+    points = network_points.select(F.lit("point").alias("kind"), F.col("point_id").alias("id"), "valid_from", "valid_until", F.col("point_name").alias("name"))
+    names = network_names.select("kind", F.col("object_id").alias("id"), "valid_from", "valid_until", F.col("short_name").alias("name"))
+    return version_timeline(points.unionByName(names), ["kind", "id"]).select("kind", "id", "valid_from", "valid_until", "version_from", "name")
+
+
 def _versions(network_points: DataFrame, network_names: DataFrame) -> DataFrame:
     points = network_points.select(
         F.lit("point").alias("kind"),
