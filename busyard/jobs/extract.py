@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from busyard.operators import fleet, snapshots
 from busyard.operators.quality import validate_contract
 from busyard.plans import stop_extract as plan
 from busyard.session import scratch_path
-from busyard.sources.csv import write_csv_extract
+from busyard.sources.csv import write_csv_extract, write_day_files
 from busyard.sources.tables import Tables, read_table
 
 
@@ -29,6 +31,41 @@ def write_stop_extract(
     return write_csv_extract(stop_event_extract(spark, tables_dir, start, end), path, run_date=run_date)
 
 
+#: Days that late sensor uploads are waited for before a service day is extracted.
+SETTLING_DAYS = 5
+
+
+def stop_extract_daily_files(
+    spark: SparkSession, tables_dir: str, start: dt.date | None = None, end: dt.date | None = None, out_path: str | None = None
+) -> DataFrame:
+    """Write ``stop_extract_<run date>.csv`` for every run date from ``start`` to ``end`` and list the files.
+
+    A run date extracts the service day five days earlier.  Without bounds, all
+    service days of the stop table are extracted.  A day without rows gets a
+    file with the header alone; files of other run dates are left as they are.
+    """
+    t = Tables(spark, tables_dir)
+    lag = dt.timedelta(days=SETTLING_DAYS)
+    if start is None or end is None:
+        span = t.stop_visits.agg(F.min("opd_date").alias("first"), F.max("opd_date").alias("last")).first()
+        if span["first"] is None:
+            return spark.createDataFrame([], "run_date date, service_date date, file_name string, rows long")
+        start, end = start or span["first"] + lag, end or span["last"] + lag
+    run_dates = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    rows = plan.stop_event_extract(
+        t.stop_visits, t.stop_operators, t.stop_sensors, t.network_points, t.trips, t.network_names, t.fleet_register,
+        start - lag, end - lag, every_match=True,
+    ).withColumn("run_date", F.date_add("SERVICE_DATE", SETTLING_DAYS))
+    listed = write_day_files(
+        rows, out_path or scratch_path(spark, "stop-extract-files"), "run_date", run_dates,
+        lambda day: f"stop_extract_{day}.csv", ["VEHICLE_NUMBER", "LEAVE_TIME", "TRIP_NUMBER"],
+    )
+    return listed.select(
+        "run_date", F.date_sub("run_date", SETTLING_DAYS).alias("service_date"),
+        F.concat(F.lit("stop_extract_"), F.col("run_date").cast("string"), F.lit(".csv")).alias("file_name"), "rows",
+    )
+
+
 def stop_extract_validation(
     spark: SparkSession, tables_dir: str, extract_path: str | None = None, start=None, end=None
 ) -> DataFrame:

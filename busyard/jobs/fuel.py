@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from busyard.operators import fleet, fuel, fuel_checks
 from busyard.session import scratch_path
 from busyard.sources.tables import Tables
-from busyard.sources.workbook import workbook_fragments, write_xml_workbooks
+from busyard.sources.workbook import read_workbook_rows, workbook_fragments, write_xml_workbooks
 
 
 def write_quarantine(quarantine: DataFrame, path: str) -> None:
@@ -63,19 +63,25 @@ def metered_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.metered_vehicles(Tables(spark, tables_dir).equipment)
 
 
-def fuel_workbook_render(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write one loader workbook per ticket file and return the written text lines.
-
-    Without ``out_path`` the workbooks go to a fresh folder under the
-    session's checkpoint root.
-    """
+def write_fuel_workbooks(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> str:
+    """Write one loader workbook per ticket file; returns their folder, a fresh one by default."""
     t = Tables(spark, tables_dir)
     lines = t.fuel_ticket_lines
     rows = fuel.upload_rows(fuel.clean_tickets(lines, t.equipment))
     files = fuel.earliest_copies(lines).select("file_name").distinct()
     path = out_path or scratch_path(spark, "fuel-workbooks")
     write_xml_workbooks(workbook_fragments(rows, files), path)
-    return spark.read.text(path)
+    return path
+
+
+def fuel_workbook_render(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write one loader workbook per ticket file and return the written text lines."""
+    return spark.read.text(write_fuel_workbooks(spark, tables_dir, out_path))
+
+
+def fuel_workbook_contents(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the loader's workbooks, read them back and return every row of their data sheets."""
+    return read_workbook_rows(spark, write_fuel_workbooks(spark, tables_dir, out_path))
 
 
 def fuel_ticket_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

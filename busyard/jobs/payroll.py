@@ -35,9 +35,15 @@ def shift_boundary_blocks(spark: SparkSession, tables_dir: str, start=None, end=
     return tk.shift_boundary_blocks(tk.shift_day_assignment(t.clock_punches, start, end), t.employees)
 
 
+def _shifts_and_labor(t: Tables, start, end) -> tuple[DataFrame, DataFrame]:
+    """The range's completed shifts and the labor dated near them."""
+    shifts = tk.shift_day_assignment(t.clock_punches, start, end)
+    whole = start is None and end is None
+    return shifts, t.labor_entries if whole else tk.labor_near(t.labor_entries, shifts)
+
+
 def labor_within_shifts(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return tk.labor_within_shifts(tk.shift_day_assignment(t.clock_punches, start, end), t.labor_entries).select(
+    return tk.labor_within_shifts(*_shifts_and_labor(Tables(spark, tables_dir), start, end)).select(
         "work_date", "emp_empl_no", "shift_in", "shift_out", "lab_start_datetime", "lab_end_datetime"
     )
 
@@ -68,8 +74,7 @@ def overlapping_labor_entries(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def unlabored_shift_time(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return tk.unlabored_shift_time(tk.shift_day_assignment(t.clock_punches, start, end), t.labor_entries)
+    return tk.unlabored_shift_time(*_shifts_and_labor(Tables(spark, tables_dir), start, end))
 
 
 def punch_time_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,6 +88,14 @@ def payroll_time_blocks(spark: SparkSession, tables_dir: str, start=None, end=No
     )
 
 
+def payroll_blocks_by_employee_week(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Payroll blocks and hours per employee and payroll week, to check the week split end to end."""
+    t = Tables(spark, tables_dir)
+    return payroll.blocks_by_employee_week(
+        payroll.costed_blocks(t.clock_punches, t.labor_entries, t.equipment, t.employees, start, end)
+    )
+
+
 def payroll_blocks_backfill(
     spark: SparkSession, tables_dir: str, start=None, end=None, out_path: str | None = None
 ) -> DataFrame:

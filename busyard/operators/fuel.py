@@ -238,13 +238,14 @@ def vehicle_fuel_economy(tickets: DataFrame) -> DataFrame:
 
     Miles are the last minus the first odometer in pump-time order; the
     fuel of the first ticket is excluded because it was burned before the
-    first reading.  ``min``/``max`` over structs find the first and last
+    first reading.  Tickets without a vehicle form a group of their own.
+    ``min``/``max`` over structs find the first and last
     tickets in one partial aggregate, so a busy vehicle is combined map-side.
     """
     t = tickets.where(
         F.col("odometer").isNotNull()
         & F.col("total_fuel").isNotNull()
-        & ~F.col("vehicle_number").isin(POOLED_DIESEL_VEHICLE, POOLED_GAS_VEHICLE)
+        & ~F.coalesce(F.col("vehicle_number").isin(POOLED_DIESEL_VEHICLE, POOLED_GAS_VEHICLE), F.lit(False))
     ).withColumn("fuel", F.col("total_fuel").cast("decimal(24,6)"))
     order = F.struct("pump_time", "file_name", "line_no", "odometer", "fuel")
     agg = t.groupBy("vehicle_number").agg(

@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def profile(df: DataFrame, preview: int = 5) -> tuple[DataFrame, DataFrame]:
-    """Row count and the first ``preview`` rows of a step's output (both lazy)."""
-    return df.agg(F.count("*").alias("rows")), df.limit(preview)
+def profile_steps(steps: dict[str, DataFrame], path: str, preview: int = 5) -> DataFrame:
+    """Write each step's result under ``path/<step>/`` and profile it on the way.
+
+    Returns ``step``, ``num_records`` and ``preview``: up to ``preview`` records
+    as JSON.  Records are counted while they are written, so no result is
+    computed or read a second time; the preview reads the first of the written
+    rows.  A step without records has 0 and an empty preview.
+    """
+    spark, profiles = next(iter(steps.values())).sparkSession, []
+    for step, result in steps.items():
+        seen = Observation(step)
+        target = f"{path.rstrip('/')}/{step}"
+        result.observe(seen, F.count(F.lit(1)).alias("num_records")).write.mode("overwrite").parquet(target)
+        first = spark.read.schema(result.schema).parquet(target).limit(preview).select(F.to_json(F.struct("*")).alias("record"))
+        profiles.append((step, seen.get.get("num_records") or 0, [row["record"] for row in first.collect()]))
+    return spark.createDataFrame(profiles, "step string, num_records long, preview array<string>")
 
 
 def conform(df: DataFrame, layout: list[tuple[str, T.DataType, bool]], renames: dict[str, str] | None = None) -> DataFrame:

@@ -134,6 +134,14 @@ def shift_days(shifts: DataFrame) -> DataFrame:
     return shifts.select("*", F.explode(span).alias("bucket"))
 
 
+def labor_near(labor: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Labor dated within the span of all ``shifts``, so that a scan skips the rest of the history."""
+    span = shifts.agg(F.min("shift_in").alias("first"), F.max("shift_out").alias("last")).first()
+    if span["first"] is None:
+        return labor.limit(0)
+    return labor.where(F.col("lab_date").between(span["first"], span["last"]))
+
+
 def labor_within_shifts(shifts: DataFrame, labor: DataFrame) -> DataFrame:
     """Each payroll day's shifts matched to the labor lines recorded inside them.
 

@@ -11,27 +11,30 @@ Steps (all keyed by payroll day, so a date range is one job):
 2. match labor inside the shifts, allocate its cost, split it at Sunday
    midnight so each part falls in its payroll week;
 3. add the day's two boundary blocks (clock-in with no end, clock-out with
-   no start), union without duplicates;
-4. close the two open ends from the neighbouring block (NULL sorts first, as
-   in the source system); gaps between labor lines stay open;
+   no start), without duplicates;
+4. close the two open ends from the neighbouring block; gaps between labor
+   lines stay open;
 5. drop empty blocks, pull an end back one minute where it meets the next
    block's start, number the blocks, print times with the zone offset;
-   steps 4 and 5 use aggregates and clock-hour buckets instead of windows
-   over a whole employee-day, so one busy employee cannot load one task;
 6. lay the rows out in the 47-column payroll import format.
+
+Steps 4 and 5 are windows over one employee's day, which holds few blocks
+however long the history is, so the blocks are shuffled once for both.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from busyard.functions.calendar import iso_local, shift_time
+from busyard.functions.calendar import iso_local, round_to_second, shift_time
 from busyard.session import checkpoint_root
 from busyard.operators.timekeeping import (
     SHIFT_HOURS,
     allocate_labor_cost,
+    labor_near,
     labor_within_shifts,
+    micros_between,
     shift_boundary_blocks,
     shift_day_assignment,
     split_at_week_start,
@@ -67,6 +70,8 @@ def costed_blocks(
 ) -> DataFrame:
     """Time blocks (work_date, emp_empl_no, block_in, block_out, mode, cost_center) before layout."""
     shifts = shift_day_assignment(punches, start, end, shift_hours)
+    if start is not None or end is not None:
+        labor = labor_near(labor, shifts)
     matched = labor_within_shifts(shifts, labor)
     costed = allocate_labor_cost(matched, equipment, employees).select(
         *BLOCK_KEY,
@@ -75,67 +80,32 @@ def costed_blocks(
         "mode",
         "cost_center",
     )
-    labor_blocks = split_at_week_start(costed, "block_in", "block_out", week_start)
+    labor_blocks = split_at_week_start(costed, "block_in", "block_out", week_start).distinct()
     bounds = shift_boundary_blocks(shifts, employees)
-    null_ts = F.lit(None).cast("timestamp_ntz")
-    first_in = bounds.select(*BLOCK_KEY, F.col("first_in").alias("block_in"), null_ts.alias("block_out"), "mode", "cost_center")
-    last_out = bounds.select(*BLOCK_KEY, null_ts.alias("block_in"), F.col("last_out").alias("block_out"), "mode", "cost_center")
-    blocks = first_in.unionByName(labor_blocks).unionByName(last_out).distinct()
-    # The closing step reads the blocks three times; materialise them once
-    # under the checkpoint folder so the upstream joins run a single time.
-    checkpoint_root(blocks.sparkSession)
-    blocks = blocks.checkpoint(eager=True)
-    return close_open_blocks(blocks).where(F.col("block_in") != F.col("block_out"))
-
-
-def _micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp (no time zone)."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
-
-
-def _asc(name: str) -> list[Column]:
-    """Sort-key fields for ``name`` ascending with NULL first."""
-    return [F.col(name).isNotNull().alias(f"{name}_set"), F.col(name).alias(name)]
+    ends = F.explode(F.array(
+        F.struct(F.col("first_in").alias("block_in"), F.lit(None).cast("timestamp_ntz").alias("block_out")),
+        F.struct(F.lit(None).cast("timestamp_ntz").alias("block_in"), F.col("last_out").alias("block_out")),
+    ))
+    open_blocks = bounds.select(*BLOCK_KEY, "mode", "cost_center", ends.alias("end")).select(*BLOCK_KEY, "end.*", "mode", "cost_center")
+    return close_open_blocks(labor_blocks.unionByName(open_blocks)).where(F.col("block_in") != F.col("block_out"))
 
 
 def close_open_blocks(blocks: DataFrame) -> DataFrame:
-    """Fill the two open ends of each employee's day from the neighbouring block.
-
-    The clock-in block (no end) ends where the next block by start begins;
-    the clock-out block (no start) starts where the previous block by end
-    ended.  NULL sorts first (descending starts sort NULL last), mode and
-    cost center break ties, and the neighbour's value is read as it was, so
-    gaps between labor lines stay open.  Each employee's day has exactly one
-    block of each kind, so each neighbour is a filtered min or max over a
-    sort-key struct: a partial aggregate keyed by (day, employee), with no
-    window over the whole day.
+    """Fill the two open ends of each employee's day from the neighbouring labor block.
+
+    The clock-in block (no end) ends where the earliest labor not before it
+    begins; the clock-out block (no start) starts where the latest labor not
+    after it ends.  Without such labor the end stays NULL.
     """
-    by_in = F.struct(*_asc("block_in"), *_asc("block_out"), *_asc("mode"), *_asc("cost_center"))
-    start_desc = F.struct(
-        F.col("block_in").isNull().alias("in_missing"), (-_micros(F.col("block_in"))).alias("in_desc")
-    )
-    by_out = F.struct(*_asc("block_out"), start_desc.alias("in_key"), *_asc("mode"), *_asc("cost_center"))
-    keyed = blocks.withColumn("k_in", by_in).withColumn("k_out", by_out)
-    first = keyed.where(F.col("block_out").isNull() & F.col("block_in").isNotNull()).select(
-        *BLOCK_KEY, F.col("k_in").alias("first_key")
-    )
-    last = keyed.where(F.col("block_in").isNull() & F.col("block_out").isNotNull()).select(
-        *BLOCK_KEY, F.col("k_out").alias("last_key")
-    )
-    after_first = (
-        keyed.join(first, BLOCK_KEY)
-        .where(F.col("k_in") > F.col("first_key"))
-        .groupBy(*BLOCK_KEY)
-        .agg(F.min(F.struct("k_in", "block_in")).getField("block_in").alias("first_end"))
-    )
-    before_last = (
-        keyed.join(last, BLOCK_KEY)
-        .where(F.col("k_out") < F.col("last_key"))
-        .groupBy(*BLOCK_KEY)
-        .agg(F.max(F.struct("k_out", "block_out")).getField("block_out").alias("last_start"))
-    )
-    filled = blocks.join(after_first, BLOCK_KEY, "left").join(before_last, BLOCK_KEY, "left")
-    return filled.select(
+    day = Window.partitionBy(*BLOCK_KEY)
+    is_labor = F.col("block_in").isNotNull() & F.col("block_out").isNotNull()
+    spans = blocks.withColumns({
+        "first_in": F.max(F.when(F.col("block_out").isNull(), F.col("block_in"))).over(day),
+        "last_out": F.max(F.when(F.col("block_in").isNull(), F.col("block_out"))).over(day),
+    })
+    first_end = F.min(F.when(is_labor & (F.col("block_in") >= F.col("first_in")), F.col("block_in"))).over(day)
+    last_start = F.max(F.when(is_labor & (F.col("block_out") <= F.col("last_out")), F.col("block_out"))).over(day)
+    return spans.withColumns({"first_end": first_end, "last_start": last_start}).select(
         *BLOCK_KEY,
         F.coalesce("block_in", "last_start").alias("block_in"),
         F.coalesce("block_out", "first_end").alias("block_out"),
@@ -144,33 +114,26 @@ def close_open_blocks(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _hour(ts: Column) -> Column:
-    return F.floor(_micros(ts) / F.lit(3_600_000_000))
+def trim_abutting(blocks: DataFrame) -> DataFrame:
+    """Add ``out_final``: the end, one minute early where it meets the start of the next block (ordered by end)."""
+    order = ["block_out", "block_in", F.col("mode").asc_nulls_first(), F.col("cost_center").asc_nulls_first()]
+    following = F.lead("block_in").over(Window.partitionBy(*BLOCK_KEY).orderBy(*order))
+    meets = F.col("block_out") == following
+    return blocks.withColumn("out_final", F.when(meets, shift_time("block_out", minutes=-1)).otherwise(F.col("block_out")))
 
 
-def trim_abutting(blocks: DataFrame) -> DataFrame:
-    """End a block one minute early where it meets the start of the next block (ordered by end).
+def blocks_by_employee_week(blocks: DataFrame) -> DataFrame:
+    """Blocks and hours per employee and payroll week, which starts on Sunday.
 
-    Blocks are cut into clock hours of their end; inside an hour ``lead``
-    finds the next block, and the last block of an hour looks at the first
-    block of the next non-empty hour, taken from a small per-hour table.
+    ``blocks`` are costed blocks.  Each belongs whole to the week of its start.
+    A block that two payroll days hold counts twice.
     """
-    order = [F.col("block_out"), F.col("block_in"), F.col("mode").asc_nulls_first(), F.col("cost_center").asc_nulls_first()]
-    b = blocks.withColumn("out_hour", _hour(F.col("block_out")))
-    in_hour = Window.partitionBy(*BLOCK_KEY, "out_hour").orderBy(*order)
-    b = b.withColumn("next_in", F.lead("block_in").over(in_hour))
-    firsts = b.groupBy(*BLOCK_KEY, "out_hour").agg(
-        F.min(F.struct("block_out", "block_in", *_asc("mode"), *_asc("cost_center"))).getField("block_in").alias("first_in")
+    timed = trim_abutting(blocks).select(
+        "emp_empl_no", round_to_second("block_in").alias("starts"), round_to_second("out_final").alias("ends")
     )
-    carry = firsts.select(
-        *BLOCK_KEY, "out_hour",
-        F.lead("first_in").over(Window.partitionBy(*BLOCK_KEY).orderBy("out_hour")).alias("carried_in"),
-    )
-    b = b.join(carry, [*BLOCK_KEY, "out_hour"])
-    nxt = F.coalesce("next_in", "carried_in")
-    return b.select(
-        *BLOCK_KEY, "block_in", "block_out", "mode", "cost_center",
-        F.when(F.col("block_out") == nxt, shift_time("block_out", minutes=-1)).otherwise(F.col("block_out")).alias("out_final"),
+    week_start = F.date_sub(F.to_date("starts"), F.dayofweek("starts") - 1)
+    return timed.groupBy("emp_empl_no", week_start.alias("week_start")).agg(
+        F.count("*").alias("blocks"), (F.sum(micros_between("starts", "ends")) / 3.6e9).alias("hours")
     )
 
 
@@ -207,28 +170,15 @@ def payroll_time_blocks(
 def number_blocks(blocks: DataFrame) -> DataFrame:
     """Key 1..n across each day, by employee then block start.
 
-    A single window over the whole day would put every block of the day in
-    one task.  Instead blocks are numbered within (day, employee, clock hour
-    of start) and shifted by the number of blocks in earlier hours of the
-    same employee and of earlier employees of the day; both offsets come
-    from small count tables.
+    Blocks are numbered within one employee's day and shifted by the number of
+    blocks of the day's earlier employees, so no task holds a whole day.  Two
+    steps read the blocks; they are saved first so that the joins run once.
     """
-    b = blocks.withColumn("in_hour", _hour(F.col("block_in")))
-    per_hour = b.groupBy(*BLOCK_KEY, "in_hour").count()
-    hour_offset = per_hour.select(
-        *BLOCK_KEY, "in_hour",
-        (F.sum("count").over(Window.partitionBy(*BLOCK_KEY).orderBy("in_hour")) - F.col("count")).alias("hour_offset"),
-    )
-    per_emp = per_hour.groupBy(*BLOCK_KEY).agg(F.sum("count").alias("count"))
-    emp_offset = per_emp.select(
-        *BLOCK_KEY,
-        (F.sum("count").over(Window.partitionBy("work_date").orderBy("emp_empl_no")) - F.col("count")).alias("emp_offset"),
-    )
-    w = Window.partitionBy(*BLOCK_KEY, "in_hour").orderBy(
-        "block_in", "out_final", F.col("mode").asc_nulls_first(), F.col("cost_center").asc_nulls_first()
-    )
-    return (
-        b.join(hour_offset, [*BLOCK_KEY, "in_hour"])
-        .join(emp_offset, BLOCK_KEY)
-        .withColumn("key", F.col("emp_offset") + F.col("hour_offset") + F.row_number().over(w))
-    )
+    checkpoint_root(blocks.sparkSession)
+    b = blocks.checkpoint()
+    per_employee = b.groupBy(*BLOCK_KEY).count()
+    earlier = Window.partitionBy("work_date").orderBy("emp_empl_no")
+    offsets = per_employee.select(*BLOCK_KEY, (F.sum("count").over(earlier) - F.col("count")).alias("offset"))
+    order = ["block_in", "out_final", F.col("mode").asc_nulls_first(), F.col("cost_center").asc_nulls_first()]
+    place = F.row_number().over(Window.partitionBy(*BLOCK_KEY).orderBy(*order))
+    return b.withColumn("place", place).join(offsets, BLOCK_KEY).withColumn("key", F.col("offset") + F.col("place"))

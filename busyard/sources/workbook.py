@@ -9,7 +9,12 @@ the driver's memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import io
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from busyard.functions.text import xml_row
@@ -95,3 +100,43 @@ def write_xml_workbooks(fragments: DataFrame, path: str, mode: str = "overwrite"
         .partitionBy("file_name")
         .text(path)
     )
+
+
+_SHEET = "{urn:schemas-microsoft-com:office:spreadsheet}"
+#: Rows of a workbook handed to Spark at once.
+_BATCH_ROWS = 10_000
+
+
+def sheet_rows(text: str, sheet: str) -> Iterator[list[str]]:
+    """Cell texts of each row of the sheet named ``sheet``, in order; an empty cell is ``""``."""
+    inside = False
+    for event, node in ElementTree.iterparse(io.BytesIO(text.encode()), events=("start", "end")):
+        if node.tag == f"{_SHEET}Worksheet":
+            inside = event == "start" and node.get(f"{_SHEET}Name") == sheet
+        elif event == "end" and node.tag == f"{_SHEET}Row":
+            if inside:
+                yield [cell.text or "" for cell in node.iter(f"{_SHEET}Data")]
+            node.clear()
+
+
+def read_workbook_rows(spark: SparkSession, path: str, sheet: str = "Sheet2") -> DataFrame:
+    """Rows of one sheet of every workbook under ``path/file_name=<name>/``.
+
+    Returns ``file_name``, ``row_no`` from 1 and the loader's seven columns as
+    text.  Each workbook is parsed by one task.
+    """
+    columns = ["file_name", "row_no", *DATA_COLUMNS]
+
+    def parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, text in zip(batch["file_name"], batch["value"]):
+                rows = []
+                for row_no, cells in enumerate(sheet_rows(text, sheet), 1):
+                    rows.append((name, row_no, *cells))
+                    if len(rows) == _BATCH_ROWS:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows = []
+                yield pd.DataFrame(rows, columns=columns)
+
+    texts = spark.read.schema("value string, file_name string").text(path, wholetext=True)
+    return texts.mapInPandas(parsed, "file_name string, row_no long, " + ", ".join(f"{c} string" for c in DATA_COLUMNS))

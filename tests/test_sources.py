@@ -117,3 +117,27 @@ def test_unfinished_merge_is_completed(spark, scratch):
     (bad / "part-0.parquet").write_bytes(b"not a table")
     with pytest.raises(Exception):
         table_exists(spark, str(bad))
+
+
+def test_half_written_merge_is_ignored(spark, scratch):
+    """A pending table whose job never ended must not replace stored days."""
+    from pathlib import Path
+
+    from busyard.streaming.tables import merge_by_key
+
+    path, keep = f"{scratch}/t", lambda df: df.drop("__new").distinct()
+    rows = lambda ids, d: spark.createDataFrame([(k, d) for k in ids], "k int, day string")
+    merge_by_key(rows(range(100), "a"), path, "day", keep)
+    rows(range(10), "a").write.mode("overwrite").parquet(f"{path}-pending")
+    Path(f"{path}-pending/_SUCCESS").unlink()
+    merge_by_key(rows([7], "b"), path, "day", keep)
+    assert spark.read.parquet(path).groupBy("day").count().orderBy("day").collect() == [("a", 100), ("b", 1)]
+
+
+def test_fuel_economy_keeps_tickets_without_a_vehicle(spark):
+    """Made-up tickets: only the pooled vehicles 2 and 3 are left out."""
+    rows = [(v, 100 * i, 10.0, i) for v in (None, "2", "3", "2001") for i in (1, 2)]
+    tickets = spark.createDataFrame(rows, "vehicle_number string, odometer long, total_fuel double, line_no long").selectExpr(
+        "*", "'f.csv' as file_name", "timestamp_ntz'2024-01-03 00:00:00' + make_dt_interval(line_no) as pump_time")
+    found = {r.vehicle_number: (r.tickets, r.miles, r.mpg) for r in fuel.vehicle_fuel_economy(tickets).collect()}
+    assert found == {None: (2, 100, 10.0), "2001": (2, 100, 10.0)}

@@ -131,3 +131,17 @@ def test_fuel_stream_takes_first_copies_also_after_a_restart(spark, sf001, scrat
     got = fuel_stream.read_stream_tickets(spark, f"{scratch}/out")
     want = fuel_ticket_cleaning(spark, sf001).select(got.columns)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_reading_dated_in_the_future_closes_no_day(spark, sf001, scratch):
+    import datetime as dt
+
+    from busyard.streaming import stop_extract_stream as ses
+
+    sensors = spark.read.schema(STOP_SENSORS).parquet(f"{sf001}/stop_sensors.parquet")
+    early = sensors.where(F.col("received_at") < dt.datetime(2023, 11, 8))
+    future = early.limit(1).withColumn("received_at", F.lit("2999-01-01").cast("timestamp_ntz"))
+    early.unionByName(future).coalesce(1).write.parquet(f"{scratch}/in")
+    ses.run_stop_extract_stream(spark, sf001, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
+    days = ses.read_stream_extract(spark, f"{scratch}/out").agg(F.min("SERVICE_DATE"), F.max("SERVICE_DATE")).first()
+    assert tuple(days) == (dt.date(2023, 10, 29), dt.date(2023, 11, 2))
