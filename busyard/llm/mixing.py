@@ -137,7 +137,8 @@ def mixed_documents(
     rows = with_row_key(docs, row_key)
     takes = _takes(rows, ["doc_id", ROW_KEY], weight, max_epochs, block, seed).where("taken > 0")
     takes = saved(takes.select(ROW_KEY, F.col("size").alias("_size"), F.col("taken").alias("_taken")), "takes")
-    copies = rows.join(takes, ROW_KEY).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")))))
+    # Hashing the short rows spares sorting the texts, and the plan is the same at every size.
+    copies = rows.join(takes.hint("shuffle_hash"), ROW_KEY).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")))))
     left = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
     shortened = F.array_join(F.slice(words(F.col("text")), F.lit(1), left.cast("int")), " ")
     out = copies.withColumn("text", F.when(left < F.col("_size"), shortened).otherwise(F.col("text")))

@@ -124,5 +124,6 @@ def sharded_documents(docs: DataFrame, dimensions: list[str], ties: list[str], n
     rows = with_row_key(docs.drop("shard", "slot"), row_key)
     narrow = rows.select(ROW_KEY, *dict.fromkeys([*dimensions, *ties]))
     places = saved(hilbert_shards(narrow, dimensions, [*ties, ROW_KEY], n_shards).select(ROW_KEY, "shard", "slot"), "shard-places")
-    placed = rows.join(places, ROW_KEY).drop(ROW_KEY)
+    # Hashing the short rows spares sorting the texts, and the plan is the same at every size.
+    placed = rows.join(places.hint("shuffle_hash"), ROW_KEY).drop(ROW_KEY)
     return placed.repartition("shard", F.floor(F.col("slot") / FILE_ROWS)).sortWithinPartitions("shard", "slot")
