@@ -54,6 +54,18 @@ LABOR_ENTRIES = _schema(
     ("benchmark_task_code", S),
 )
 EMPLOYEES = _schema(("emp_empl_no", S), ("dept_dept_code", S))
+VIDEO_EVENT_LOG = _schema(
+    ("event_log_id", L), ("site_name", S), ("event_start", L), ("event_label", S), ("notes", S), ("fetched_at", TS),
+)
+CLIP_REQUESTS = _schema(
+    ("request_id", L), ("site_name_list", T.ArrayType(S)), ("camera_list", T.ArrayType(T.BooleanType())), ("duration", I),
+    ("event_label", S), ("notes", S), ("notify_user", T.BooleanType()), ("clip_quality", T.BooleanType()), ("start_time", L),
+    ("segment_length", I),
+)
+VIDEO_CLIPS = _schema(
+    ("clip_id", L), ("event_log_id", L), ("request_id", L), ("site_name", S), ("camera", I), ("start_time", L), ("duration", I),
+    ("status", S),
+)
 
 TABLES: dict[str, T.StructType] = {
     "stop_visits": STOP_VISITS,
@@ -68,6 +80,9 @@ TABLES: dict[str, T.StructType] = {
     "clock_punches": CLOCK_PUNCHES,
     "labor_entries": LABOR_ENTRIES,
     "employees": EMPLOYEES,
+    "video_event_log": VIDEO_EVENT_LOG,
+    "clip_requests": CLIP_REQUESTS,
+    "video_clips": VIDEO_CLIPS,
 }
 
 #: The 28-column stop extract: (name, type, nullable).  Nullable columns are

@@ -145,3 +145,40 @@ def test_reading_dated_in_the_future_closes_no_day(spark, sf001, scratch):
     ses.run_stop_extract_stream(spark, sf001, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
     days = ses.read_stream_extract(spark, f"{scratch}/out").agg(F.min("SERVICE_DATE"), F.max("SERVICE_DATE")).first()
     assert tuple(days) == (dt.date(2023, 10, 29), dt.date(2023, 11, 2))
+
+
+def test_growing_log_is_collected_page_by_page(spark, scratch):
+    """Made-up log entries; every page notes its readings, so a second one would show."""
+    import datetime as dt
+    import json
+    from pathlib import Path
+
+    from busyard.schemas import VIDEO_EVENT_LOG
+    from busyard.sources.paged_json import PagedJsonStreamReader, stream_paged_json
+    from busyard.streaming.event_log import collect_event_log, read_event_log
+
+    at = lambda minute: dt.datetime(2024, 1, 1, 0, minute, 0, 250)
+    entry = lambda i, minute, note: (i, "Ünit 7 ", 1700000000 + i, None, note, at(minute))
+    first = [entry(i, 1, "old") for i in range(7)]
+    later = [entry(2, 9, None), entry(3, 0, "older"), entry(2, 9, None), entry(8, 9, "new"), entry(2_000_001, 9, " <&> ")]
+
+    def land(items):
+        for start in range(0, len(items), 3):
+            page = Path(scratch, "pages", f"startIndex={start}")
+            page.mkdir(parents=True, exist_ok=True)
+            rows = [{k: v.isoformat() if k == "fetched_at" else v for k, v in zip(VIDEO_EVENT_LOG.fieldNames(), row)} for row in items[start:start + 3]]
+            (page / "body").write_text(json.dumps({"results": rows}))
+
+    reader = PagedJsonStreamReader(VIDEO_EVENT_LOG, {"endpoint": f"{scratch}/pages", "page_size": "3"})
+    offsets = [reader.initialOffset()]
+    for items in (first, first + later, first + later):
+        land(items)
+        offsets.append(reader.latestOffset())
+        collect_event_log(stream_paged_json(spark, f"{scratch}/pages", VIDEO_EVENT_LOG, 3), f"{scratch}/table", f"{scratch}/ck")
+    asked = [[(p.start_index, p.skip, p.until) for p in reader.partitions(a, b)] for a, b in zip(offsets, offsets[1:])]
+    assert asked == [[(0, 0, None), (3, 0, None), (6, 0, 1)], [(6, 1, None), (9, 0, None)], []]
+    found = {r.event_log_id: (r.notes, r.first_fetched, r.last_fetched, r.fetches) for r in read_event_log(spark, f"{scratch}/table").collect()}
+    assert found == {
+        **{i: ("old", at(1), at(1), 1) for i in (0, 1, 4, 5, 6)}, 2: (None, at(1), at(9), 2), 3: ("old", at(0), at(1), 2),
+        8: ("new", at(9), at(9), 1), 2_000_001: (" <&> ", at(9), at(9), 1),
+    }
