@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from busyard.operators import fleet, fuel, fuel_checks
-from busyard.session import scratch_path
+from busyard.operators import costs, fleet, fuel, fuel_checks
+from busyard.session import checkpoint_root, scratch_path
 from busyard.sources.tables import Tables
 from busyard.sources.workbook import read_workbook_rows, workbook_fragments, write_xml_workbooks
 
@@ -96,3 +96,22 @@ def fuel_odometer_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         fuel.clean_tickets(t.fuel_ticket_lines, t.equipment), fleet.electric_vehicles(t.equipment),
         t.stop_visits, t.stop_sensors, t.trips, t.network_names,
     )
+
+
+def _use_and_scorecard(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    t = Tables(spark, tables_dir)
+    checkpoint_root(spark)
+    # Few columns per trip; saved, as sums by vehicle and by line both start from them.
+    use = costs.trip_use(t.stop_visits, t.stop_sensors, t.trips, t.network_names).checkpoint()
+    tickets = fuel.clean_tickets(t.fuel_ticket_lines, t.equipment)
+    return use, costs.vehicle_monthly_scorecard(use, tickets, t.labor_entries, t.network_names)
+
+
+def vehicle_monthly_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Miles, fuel and maintenance labor per bus and month."""
+    return _use_and_scorecard(spark, tables_dir)[1]
+
+
+def line_resource_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fuel and maintenance labor per line and month, divided by the miles each bus ran there."""
+    return costs.line_resource_use(*_use_and_scorecard(spark, tables_dir))

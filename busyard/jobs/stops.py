@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busyard.operators import dimensions, fleet, flows, ridership, service, snapshots, stops
+from busyard.operators import connections, dimensions, fleet, flows, ridership, service, snapshots, stops
 from busyard.sources.tables import Tables
 
 
@@ -189,3 +189,9 @@ def monthly_service_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Service supplied and consumed per month and type of service."""
     t = Tables(spark, tables_dir)
     return service.monthly_service_report(t.stop_visits, t.stop_sensors, t.trips, t.network_names, t.fleet_register)
+
+
+def missed_connections(spark: SparkSession, tables_dir: str, window: int = 600) -> DataFrame:
+    """How often riders changing lines missed the next scheduled bus because theirs came late."""
+    t = Tables(spark, tables_dir)
+    return connections.missed_connections(t.stop_visits, t.trips, window)
