@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from busyard import schemas
 from busyard.operators import fleet, snapshots
 from busyard.operators.quality import validate_contract
+from busyard.plans import corrections
 from busyard.plans import stop_extract as plan
 from busyard.session import scratch_path
 from busyard.sources.csv import write_csv_extract, write_day_files
@@ -120,3 +121,11 @@ def line_snapshot(spark: SparkSession, tables_dir: str, out_path: str | None = N
     lines = snapshots.line_snapshot(Tables(spark, tables_dir).network_names)
     write_csv_extract(lines, out_path or scratch_path(spark, "line-snapshot"), single_file=True)
     return lines
+
+
+def stop_extract_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips to send again because readings came or changed after their extract ran."""
+    t = Tables(spark, tables_dir)
+    return corrections.stop_extract_corrections(
+        t.stop_visits, t.stop_operators, t.stop_sensors, t.network_points, t.trips, t.network_names
+    )
