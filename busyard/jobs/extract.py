@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from busyard import schemas
 from busyard.operators import fleet, snapshots
 from busyard.operators.quality import validate_contract
-from busyard.plans import corrections
+from busyard.plans import corrections, gtfs
 from busyard.plans import stop_extract as plan
 from busyard.session import scratch_path
 from busyard.sources.csv import write_csv_extract, write_day_files
@@ -129,3 +129,11 @@ def stop_extract_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corrections.stop_extract_corrections(
         t.stop_visits, t.stop_operators, t.stop_sensors, t.network_points, t.trips, t.network_names
     )
+
+
+def operated_service_gtfs(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Publish the service as it ran as one GTFS feed per month, and return its stop times."""
+    t = Tables(spark, tables_dir)
+    return gtfs.publish_operated_service(
+        t.stop_visits, t.trips, t.network_points, t.network_names, out_path or scratch_path(spark, "gtfs")
+    )
