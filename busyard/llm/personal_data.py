@@ -14,12 +14,13 @@ driver is one count per combination of votes and shape, a few hundred at most.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from busyard.llm.words import let
+from busyard.llm.words import let, pieces, running_totals
 
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 _LOCAL = "A-Za-z0-9._%+-"
@@ -60,25 +61,27 @@ def _valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
-def _found(text: Column, kind: str, pattern: str) -> Column:
-    """``(start, kind index, end, match)`` of all matches; positions in code points."""
-    span = "array<struct<start:int,kind:int,end:int,match:string>>"
-    none = F.array().cast(span)
+def _found(text: Column, kind: str, pattern: str, described: Callable[[Column, Column], Column] = lambda match, before: match) -> Column:
+    """``(start, kind index, end, match)`` of all matches; positions in code points.
 
-    def placed(matches: Column, gaps: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    ``described`` makes the last field from the match and the characters before it.
+    """
+    none = F.array().cast("array<struct<start:int,kind:int,end:int,match:string>>")
 
-        def step(state: Column, pair: Column) -> Column:
-            begin = state["at"] + F.length(pair["gap"])
-            end = begin + F.length(pair["match"])
-            found = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), pair["match"].alias("match"))
-            return F.struct(end.alias("at"), F.concat(state["spans"], F.array(found)).alias("spans"))
+    def placed(matches: Column, gaps: Column, ends: Column) -> Column:
+        # What stands before a match is the gap since the last one, and that one.
+        before = lambda i: F.right(F.concat(F.coalesce(F.get(matches, i - 1), F.lit("")), F.get(gaps, i)), F.lit(_BEFORE))
+        return F.transform(matches, lambda match, i: F.struct(
+            (F.get(ends, i) - F.length(match)).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), F.get(ends, i).alias("end"),
+            described(match, before(i)).alias("match"),
+        ))
 
-        pairs = F.zip_with(matches, F.slice(gaps, 1, F.size(matches)), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
-        return F.aggregate(pairs, start, step, lambda state: state["spans"])
+    def spans(matches: Column, gaps: Column) -> Column:
+        lengths = F.transform(matches, lambda match, i: F.length(F.get(gaps, i)) + F.length(match))
+        return let(running_totals(lengths), lambda ends: placed(matches, gaps, ends))
 
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return let(matches, lambda m: F.when(F.size(m) > 0, placed(m, F.split(text, pattern, -1))).otherwise(none))
+    return let(matches, lambda m: F.when(F.size(m) > 0, let(F.split(text, pattern, -1), lambda gaps: spans(m, gaps))).otherwise(none))
 
 
 def _base(text: Column) -> Column:
@@ -89,20 +92,20 @@ def _base(text: Column) -> Column:
 def _candidates(text: Column, base: Column) -> Column:
     """Wider matches that touch no strict one, each with its votes and shape as a key."""
 
-    def described(kind: str, span: Column) -> Column:
-        before = F.substring(text, F.greatest(span["start"] - _BEFORE + 1, F.lit(1)), F.least(span["start"], F.lit(_BEFORE)))
-        match = span["match"]
+    def described(kind: str, match: Column, before: Column) -> Column:
         votes = [match.rlike(FORMATS[kind]), match.rlike(GAZETTEERS[kind]), before.rlike(CONTEXTS[kind])]
         share = F.floor(F.length(F.regexp_replace(match, "[^0-9]", "")) * 4 / F.length(match))
         size = F.least(F.floor(F.length(match) / 8), F.lit(8))
-        key = F.concat_ws("|", F.lit(kind), F.concat(*(v.cast("int").cast("string") for v in votes)), share.cast("string"), size.cast("string"))
-        return F.struct(span["start"].alias("start"), span["kind"].alias("kind"), span["end"].alias("end"), key.alias("match"))
-
-    describe = lambda kind: lambda span: described(kind, span)
-    free = lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    return F.concat(*(
-        F.transform(F.filter(_found(text, kind, pattern), free), describe(kind)) for kind, pattern in CANDIDATES.items()
-    ))
+        return F.concat_ws("|", F.lit(kind), F.concat(*(v.cast("int").cast("string") for v in votes)), share.cast("string"), size.cast("string"))
+
+    describe = lambda kind: lambda match, before: described(kind, match, before)
+    wider = F.concat(*(_found(text, kind, pattern, describe(kind)) for kind, pattern in CANDIDATES.items()))
+    # ``base`` is sorted by start, so a run of it spans from its first start to its last end.
+    bounds = lambda run: F.struct(run[0]["start"].alias("start"), F.array_max(F.transform(run, lambda b: b["end"])).alias("end"), run.alias("run"))
+    touch = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    free = lambda runs: lambda s: ~F.exists(runs, lambda r: touch(r, s) & F.exists(r["run"], lambda b: touch(b, s)))
+    apart = lambda found: let(F.transform(pieces(base), bounds), lambda runs: F.filter(found, free(runs)))
+    return let(wider, lambda found: F.when(F.size(found) > 0, apart(found)).otherwise(found))
 
 
 def labeler_reliability(counts: dict[tuple[int, ...], int], rounds: int = 50) -> tuple[dict[tuple[int, ...], float], list[tuple[float, float]]]:
