@@ -6,12 +6,12 @@ two-word terms; a document's score is the mean log-likelihood ratio of its
 terms, so length does not matter, and every document is held to one threshold.
 
 Only built-in DataFrame functions are used.  The only data shared with all
-tasks is one weight per hash bucket, whose number is a parameter.
+tasks is one weight per hash bucket; larger corpora get more of them.
 """
 
 from __future__ import annotations
 
-from math import log
+from math import ceil, log, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from busyard.llm.words import let, words
 
 SYMBOLS = r"[#*$%&|<>]"
-#: Hash buckets of the two multinomials; 8 bytes each in every task.
-BUCKETS = 1 << 14
+#: Hash buckets of the two multinomials per cube root of the text's bytes: 16,384 for 0.1 GB, two million for 100 TB.
+BUCKETS_PER_ROOT = 35
+#: Occurrences that a bucket needs before its weight says much.
+PRIOR = 5.0
 #: Lowest mean log-likelihood ratio (nats per term) of an accepted document.
-MIN_SCORE = -0.2
+MIN_SCORE = -0.1
 #: Labelled documents that the trusted model is fitted on, at most.
 MAX_TRUSTED = 20_000
-#: The low bits of a sort key that hold a window's position in its text.
-_AT_BITS = 24
 
 
 def _hashes(text: Column) -> Column:
@@ -43,19 +43,13 @@ def _from(values: Column, start: int) -> Column:
 
 
 def _repeated_words(hashes: Column) -> Column:
-    """Words covered by three-word windows that occur twice or more.
-
-    Each window becomes one long: its hash with the position in the low bits.
-    Sorting them brings equal windows together.
-    """
-    at = F.lit((1 << _AT_BITS) - 1)
+    """Words covered by three-word windows that occur twice or more; sorting brings equal windows together."""
     windows = _pairs(_pairs(hashes, _from(hashes, 2)), _from(hashes, 3))
-    keys = F.sort_array(F.transform(windows, lambda h, i: h.bitwiseAND(F.bitwise_not(at)).bitwiseOR(i.cast("long"))))
+    keys = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("window"), i.alias("at"))))
 
     def repeated(k: Column) -> Column:
-        equal_next = F.zip_with(F.slice(k, 1, F.size(k) - 1), _from(k, 2), lambda a, b: F.when(a.bitwiseXOR(b) <= at, F.when(a.bitwiseXOR(b) >= 0, F.array(a, b))))
-        starts = F.flatten(F.filter(equal_next, lambda pair: pair.isNotNull()))
-        return F.sort_array(F.array_distinct(F.transform(starts, lambda x: x.bitwiseAND(at).cast("int"))))
+        equal_next = F.zip_with(F.slice(k, 1, F.size(k) - 1), _from(k, 2), lambda a, b: F.when(a["window"] == b["window"], F.array(a["at"], b["at"])))
+        return F.sort_array(F.array_distinct(F.flatten(F.filter(equal_next, lambda pair: pair.isNotNull()))))
 
     def covered(p: Column) -> Column:
         steps = F.zip_with(F.slice(p, 1, F.size(p) - 1), _from(p, 2), lambda a, b: F.least(b - a, F.lit(3)))
@@ -88,14 +82,21 @@ def _terms(hashes: Column, buckets: int) -> Column:
     return F.transform(F.concat(hashes, _pairs(hashes, _from(hashes, 2))), lambda h: F.pmod(h, F.lit(buckets)).cast("int"))
 
 
-def term_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, max_trusted: int = MAX_TRUSTED) -> list[float]:
-    """Per hash bucket, log P(trusted) - log P(corpus).
+def bucket_count(docs: DataFrame) -> int:
+    """Hash buckets for a corpus of this size, a power of two."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return 1 << max(10, ceil(log2(1 + BUCKETS_PER_ROOT * size ** (1 / 3))))
+
+
+def term_weights(docs: DataFrame, trusted: DataFrame, buckets: int, max_trusted: int = MAX_TRUSTED) -> list[float]:
+    """Per hash bucket, log P(trusted) - log P(corpus), drawn toward 0 where little is known.
 
     The corpus counts cover every document.  The trusted model is fitted on at
     most ``max_trusted`` documents, chosen by hash, so their ids fit in every
-    task.  Only one pair of counts per bucket reaches the Spark driver.  Each
-    model is smoothed with one pseudo-count per bucket.  Without any trusted
-    document all weights are 0.
+    task.  Only one pair of counts per bucket reaches the Spark driver.  A
+    bucket's trusted count is compared with the one that the corpus predicts,
+    both raised by ``PRIOR``; so rare terms, and few trusted documents, give
+    weights near 0.  Without any trusted document all weights are 0.
     """
     ids = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
     marked = docs.select("doc_id", "text").join(F.broadcast(ids.withColumn("is_trusted", F.lit(1))), "doc_id", "left")
@@ -109,7 +110,7 @@ def term_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, ma
     if not good:
         return [0.0] * buckets
     pairs = (seen.get(b, (0, 0)) for b in range(buckets))
-    return [log((t + 1) / (good + buckets)) - log((n + 1) / (corpus + buckets)) for n, t in pairs]
+    return [log((t + PRIOR) / (n * good / corpus + PRIOR)) for n, t in pairs]
 
 
 def quality_rules(
@@ -119,7 +120,7 @@ def quality_rules(
     min_words: int = 50,
     max_repeat_share: float = 0.5,
     min_score: float = MIN_SCORE,
-    buckets: int = BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add the struct column ``verdict`` to every document; nothing is dropped.
 
@@ -132,7 +133,8 @@ def quality_rules(
     good documents.  A ``verdict`` column of the input is replaced.
     """
     # One foldable array: Spark computes it once and every task looks terms up in it.
-    weights = F.split(F.lit(",".join(map(repr, term_weights(docs, trusted, buckets)))), ",").cast("array<double>")
+    buckets = buckets or bucket_count(docs)
+    weights = F.split(F.lit(",".join(f"{w:.4g}" for w in term_weights(docs, trusted, buckets))), ",").cast("array<double>")
     total = lambda terms: F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + F.get(weights, t))
     score = let(_terms(F.col("_hashes"), buckets), lambda t: F.when(F.size(t) > 0, total(t) / F.size(t)).otherwise(0.0))
     n_words, n_repeat = F.col("_stats.n_words"), F.col("_stats.n_repeat_words")

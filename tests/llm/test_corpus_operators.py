@@ -197,3 +197,26 @@ def test_site_classifier_on_held_out_texts(spark):
     labels = docs.where("doc_id < 200").selectExpr("doc_id", "cast(doc_id % 2 as int) as good")
     judged = site_quality.classify_by_site(docs, labels, F.col("host"), F.lit("/")).where("doc_id between 200 and 399").collect()
     assert sum(r.kept == bool(r.doc_id % 2) for r in judged) >= 195
+
+
+def test_scores_tell_junk_from_text_with_few_trusted_documents(spark):
+    """Made-up words: junk has its own, and only ten of the ordinary texts are trusted."""
+    rng = random.Random(3)
+    ordinary, junk = [[f"{p}{i}" for i in range(60)] for p in ("w", "j")]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(junk if i % 5 == 0 else ordinary, k=400))) for i in range(300)], "doc_id long, text string")
+    trusted = docs.where("doc_id % 5 = 1").orderBy("doc_id").limit(10).select("doc_id")
+    judged = {r.doc_id: r.verdict.kept for r in quality_rules.quality_rules(docs, trusted).collect()}
+    assert all(kept == (i % 5 > 0) for i, kept in judged.items())
+
+
+def test_buckets_grow_with_the_corpus(spark):
+    size = lambda n: quality_rules.bucket_count(spark.range(n).selectExpr("repeat('x', 1000000) as text"))
+    assert size(0) == 1024 and size(1) < size(40) < size(400)
+
+
+def test_texts_with_very_many_addresses(spark):
+    """Invented addresses; the running position must stay exact to the end."""
+    text = " ".join(f"é{i} a{i}@b.example" for i in range(20_000))
+    found = personal_data.personal_data(spark.createDataFrame([(text,)], "text string")).first()
+    assert len(found.base) == 20_000 == len(found.found)
+    assert all(text[s.start:s.end] == s.match == f"a{i}@b.example" for i, s in enumerate(found.base))
