@@ -107,6 +107,22 @@ def format_ntz(ts: Column | str, sep: str = " ") -> Column:
     return F.when(t.isNotNull(), text)
 
 
+def skipped_time(wall: Column | str, zone: str) -> Column:
+    """How far the zone's clocks jumped over a wall time (to the second); zero for a time that they showed."""
+    rounded = round_to_second(wall)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), F.convert_timezone(F.lit(zone), F.lit("UTC"), rounded)) - rounded
+
+
+def shown_time(wall: Column | str, zone: str) -> Column:
+    """The wall time, or, if the zone's clocks jumped over it, the time they jumped to.
+
+    Clocks jump from a full hour on, by an hour at most.
+    """
+    t, jump = round_to_second(wall), skipped_time(wall, zone)
+    hour = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+    return F.when(jump > F.expr("INTERVAL '0' SECOND"), hour + jump).otherwise(_col(wall))
+
+
 def iso_local(wall: Column | str, zone: str = "America/Los_Angeles") -> Column:
     """ISO 8601 text of a wall-clock time with the zone's offset, e.g. ``2024-01-06T18:00:00-08:00``.
 

@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from busyard.functions.calendar import iso_local, round_to_second, shift_time
+from busyard.functions.calendar import iso_local, round_to_second, shift_time, shown_time, skipped_time
 from busyard.session import checkpoint_root
 from busyard.operators.timekeeping import (
     SHIFT_HOURS,
@@ -148,9 +148,17 @@ def payroll_time_blocks(
     shift_hours: float = SHIFT_HOURS,
     week_start: int = 1,
 ) -> DataFrame:
-    """Daily costed payroll blocks in the 47-column import layout (plus ``work_date`` for partitioning)."""
+    """Daily costed payroll blocks in the 47-column import layout (plus ``work_date`` for partitioning).
+
+    Labor may be logged by clocks that were not put forward in spring.  The
+    skipped hour took no time, so a time in it is the moment of the change, and
+    a block inside it is empty.
+    """
     blocks = costed_blocks(punches, labor, equipment, employees, start, end, shift_hours, week_start)
-    numbered = number_blocks(trim_abutting(blocks))
+    blocks = blocks.withColumns({c: shown_time(c, zone) for c in ("block_in", "block_out")}).where("block_in <> block_out")
+    # A minute before the moment of the change lies before the skipped hour.
+    trimmed = trim_abutting(blocks).withColumn("out_final", F.col("out_final") - skipped_time("out_final", zone))
+    numbered = number_blocks(trimmed)
     values = {
         "Spreadsheet Key": F.col("key"),
         "Employee": F.col("emp_empl_no"),

@@ -174,6 +174,37 @@ def test_payroll_saturday(spark):
     assert len(rows[0]) == len(payroll.PAYROLL_COLUMNS) + 1
 
 
+def spring_night(spark, tables_dir=None):
+    """Made-up shift over the night of 2024-03-10, when clocks went from 02:00 to 03:00, with labor logged by clocks that did not."""
+    at = lambda day, h, m=0: dt.datetime(2024, 3, day, h, m)
+    line = lambda start, end: dict(emp_empl_no="A", lab_date=start, lab_start_datetime=start, lab_end_datetime=end, indirect_flag="Y")
+    tables = {
+        "clock_punches": [dict(emp_empl_no="A", datetime_in=at(9, 22), datetime_out=at(10, 6))],
+        "labor_entries": [line(at(9, 22), at(10, 2, 10)), line(at(10, 2, 10), at(10, 2, 40)), line(at(10, 2, 51), at(10, 5))],
+        "equipment": [],
+        "employees": [dict(emp_empl_no="A", dept_dept_code="10250")],
+    }
+    frames = {name: frame(spark, schemas.TABLES[name], rows) for name, rows in tables.items()}
+    if tables_dir:
+        for name, rows in frames.items():
+            rows.write.parquet(f"{tables_dir}/{name}.parquet")
+    return frames
+
+
+SPRING_BLOCKS = [
+    ("2024-03-09T22:00:00-08:00", "2024-03-09T23:59:00-08:00"),
+    ("2024-03-10T00:00:00-08:00", "2024-03-10T01:59:00-08:00"),
+    ("2024-03-10T03:00:00-07:00", "2024-03-10T04:59:00-07:00"),
+    ("2024-03-10T05:00:00-07:00", "2024-03-10T06:00:00-07:00"),
+]
+
+
+def test_payroll_blocks_of_the_night_clocks_go_forward(spark):
+    """The skipped hour takes no time: blocks meet at the change, and the one inside it is empty."""
+    rows = payroll.payroll_time_blocks(*spring_night(spark).values()).orderBy("Spreadsheet Key").collect()
+    assert [(r["In Date Time"], r["Out Date Time"]) for r in rows] == SPRING_BLOCKS
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
 def test_iso_local_offsets_do_not_depend_on_session_zone(spark, zone):
     spark.conf.set("spark.sql.session.timeZone", zone)
