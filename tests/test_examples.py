@@ -205,6 +205,14 @@ def test_payroll_blocks_of_the_night_clocks_go_forward(spark):
     assert [(r["In Date Time"], r["Out Date Time"]) for r in rows] == SPRING_BLOCKS
 
 
+def test_payroll_backfill_over_the_night_clocks_go_forward(spark, scratch):
+    from busyard.jobs.payroll import payroll_blocks_backfill
+
+    spring_night(spark, f"{scratch}/in")
+    rows = payroll_blocks_backfill(spark, f"{scratch}/in", out_path=f"{scratch}/out").collect()
+    assert sorted((r["In Date Time"], r["Out Date Time"]) for r in rows) == SPRING_BLOCKS
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
 def test_iso_local_offsets_do_not_depend_on_session_zone(spark, zone):
     spark.conf.set("spark.sql.session.timeZone", zone)
