@@ -182,3 +182,20 @@ def test_growing_log_is_collected_page_by_page(spark, scratch):
         **{i: ("old", at(1), at(1), 1) for i in (0, 1, 4, 5, 6)}, 2: (None, at(1), at(9), 2), 3: ("old", at(0), at(1), 2),
         8: ("new", at(9), at(9), 1), 2_000_001: (" <&> ", at(9), at(9), 1),
     }
+
+
+def in_folders(spark, tables_dir, folder, *names):
+    """The tables as folders of several files each, as large tables come."""
+    for name in names:
+        spark.read.parquet(f"{tables_dir}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_readings_and_tickets_in_folders_of_files_are_streamed(spark, sf0001, scratch):
+    from busyard.jobs import streams
+
+    names = ["stop_sensors", "fuel_ticket_lines", "equipment"]
+    tables = in_folders(spark, sf0001, f"{scratch}/in", *names)
+    for job in (streams.sensor_reading_upsert, streams.fuel_ticket_stream):
+        got, want = (sorted(map(tuple, job(spark, folder).collect()), key=repr) for folder in (tables, sf0001))
+        assert got and got == want
