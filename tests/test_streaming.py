@@ -199,3 +199,11 @@ def test_readings_and_tickets_in_folders_of_files_are_streamed(spark, sf0001, sc
     for job in (streams.sensor_reading_upsert, streams.fuel_ticket_stream):
         got, want = (sorted(map(tuple, job(spark, folder).collect()), key=repr) for folder in (tables, sf0001))
         assert got and got == want
+
+
+def test_stop_events_in_a_folder_of_files_are_streamed(spark, sf0001, scratch):
+    from busyard.jobs import streams
+
+    tables = in_folders(spark, sf0001, f"{scratch}/in", "stop_visits")
+    got, want = (sorted(map(tuple, streams.stop_boardings_stream(spark, folder).collect())) for folder in (tables, sf0001))
+    assert got and got == want
