@@ -207,3 +207,17 @@ def test_stop_events_in_a_folder_of_files_are_streamed(spark, sf0001, scratch):
     tables = in_folders(spark, sf0001, f"{scratch}/in", "stop_visits")
     got, want = (sorted(map(tuple, streams.stop_boardings_stream(spark, folder).collect())) for folder in (tables, sf0001))
     assert got and got == want
+
+
+EXTRACT_TABLES = ["stop_visits", "stop_operators", "stop_sensors", "network_points", "trips", "network_names", "fleet_register"]
+
+
+def test_extract_is_streamed_from_folders_of_files(spark, sf0001, scratch):
+    from busyard.jobs import streams
+    from busyard.jobs.extract import stop_event_extract
+
+    tables = in_folders(spark, sf0001, f"{scratch}/in", *EXTRACT_TABLES)
+    got = streams.stop_extract_stream(spark, tables).drop("run_date")
+    days = [r[0] for r in got.select("SERVICE_DATE").distinct().collect()]
+    want = stop_event_extract(spark, sf0001).where(F.col("SERVICE_DATE").isin(days))
+    assert days and sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
