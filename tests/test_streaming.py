@@ -221,3 +221,21 @@ def test_extract_is_streamed_from_folders_of_files(spark, sf0001, scratch):
     days = [r[0] for r in got.select("SERVICE_DATE").distinct().collect()]
     want = stop_event_extract(spark, sf0001).where(F.col("SERVICE_DATE").isin(days))
     assert days and sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_extract_of_readings_whose_files_lost_their_landing_time(spark, sf0001, scratch):
+    """Copying may reset a file's time; its days settle all the same, and reading the extract leaves the layout alone."""
+    import os
+    from pathlib import Path
+
+    from busyard import schemas
+    from busyard.streaming import stop_extract_stream as ses
+
+    columns = schemas.STOP_EXTRACT.fieldNames()
+    spark.read.schema(STOP_SENSORS).parquet(f"{sf0001}/stop_sensors.parquet").coalesce(1).write.parquet(f"{scratch}/in")
+    for file in Path(scratch, "in").glob("*.parquet"):
+        os.utime(file, (0, 0))
+    ses.run_stop_extract_stream(spark, sf0001, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
+    assert not ses.read_stream_extract(spark, f"{scratch}/out").isEmpty()
+    assert ses.read_stream_extract(spark, f"{scratch}/none").isEmpty()
+    assert schemas.STOP_EXTRACT.fieldNames() == columns
