@@ -31,6 +31,8 @@ TERM = re.compile(rb"[0-9a-z\x80-\xff]+")
 HOLE = 64
 #: Words after which a segment is closed; bounds a task's memory.
 SEGMENT_WORDS = 1 << 20
+#: Segments that a task holds at once, however large its part of the index is.
+SEGMENTS_AT_ONCE = 2
 #: Benchmark words looked up in one scan; a larger benchmark takes several.
 BLOCK_WORDS = 1 << 20
 
@@ -86,7 +88,8 @@ def build_index(docs: DataFrame, segment_words: int = SEGMENT_WORDS) -> DataFram
         if ids:
             yield _segment(ids, batch.schema.field(0).type, lengths, tokens)
 
-    return saved(docs.select("doc_id", "text").mapInArrow(segments, _INDEX_SCHEMA.format(dict(docs.dtypes)["doc_id"])), "postings")
+    postings = docs.select("doc_id", "text").mapInArrow(segments, _INDEX_SCHEMA.format(dict(docs.dtypes)["doc_id"]))
+    return saved(postings, "postings", rows_at_once=SEGMENTS_AT_ONCE)
 
 
 def _find(phrase: np.ndarray, first: np.ndarray, counts: np.ndarray, positions: np.ndarray, slack: int) -> np.ndarray:

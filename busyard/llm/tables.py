@@ -15,15 +15,19 @@ ROW_KEY = "_row"
 _open_blocks: list[list[str]] = []
 
 
-def saved(table: DataFrame, purpose: str) -> DataFrame:
+def saved(table: DataFrame, purpose: str, rows_at_once: int | None = None) -> DataFrame:
     """Write ``table`` once and read it back, so that later steps never redo it.
 
     The files lie under ``spark.checkpoint.dir``, which all executors share.
+    Where rows are large, ``rows_at_once`` bounds how many of them a task holds
+    in memory when it writes or reads the table.
     """
     path = scratch_path(table.sparkSession, purpose)
     for block in _open_blocks:
         block.append(path)
-    table.write.parquet(path)
+    # Spark reads rows in batches that end with their row group.
+    groups = {"parquet.block.row.count.limit": rows_at_once, "parquet.page.size.row.check.min": 1} if rows_at_once else {}
+    table.write.options(**groups).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

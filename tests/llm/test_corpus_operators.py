@@ -220,3 +220,13 @@ def test_texts_with_very_many_addresses(spark):
     found = personal_data.personal_data(spark.createDataFrame([(text,)], "text string")).first()
     assert len(found.base) == 20_000 == len(found.found)
     assert all(text[s.start:s.end] == s.match == f"a{i}@b.example" for i, s in enumerate(found.base))
+
+
+def test_index_rows_are_stored_in_small_groups(spark):
+    """Spark holds a whole row group in memory, and one index row may take megabytes."""
+    from pyarrow import dataset
+
+    docs = spark.createDataFrame([(i, f"made up text {i}") for i in range(20)], "doc_id long, text string").coalesce(1)
+    index = decontamination.build_index(docs, segment_words=4)
+    groups = [g.num_rows for file in dataset.dataset(index.inputFiles()[0].removeprefix("file:")).get_fragments() for g in file.row_groups]
+    assert sum(groups) == 20 and max(groups) <= decontamination.SEGMENTS_AT_ONCE
