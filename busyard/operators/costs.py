@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from busyard.functions.measures import MILES_PER_METER
 from busyard.operators.dimensions import valid_time_join, vehicle_versions, version_timeline
-from busyard.operators.stops import TRIP_KEY, distinct_stops, latest_readings, trip_rows
+from busyard.operators.stops import TRIP_KEY, stops_with_readings, trip_rows
 from busyard.operators.timekeeping import micros_between
 
 VEHICLE_MONTH = ["month", "vehicle_number"]
@@ -19,9 +19,8 @@ def trip_use(stop_visits: DataFrame, stop_sensors: DataFrame, trips: DataFrame,
     The vehicle's number is the one in force that day; of overlapping versions
     the one that began last counts.  Boardings include stops without a reading.
     """
-    readings = latest_readings(stop_sensors).select("opd_date", "event_no", "meters")
-    stops = distinct_stops(stop_visits.select(*TRIP_KEY, "event_no", "psngr_in"), by=("opd_date", "event_no"))
-    totals = stops.join(readings, ["opd_date", "event_no"], "left").groupBy(*TRIP_KEY).agg(
+    stops = stops_with_readings(stop_visits.select(*TRIP_KEY, "event_no", "psngr_in"), stop_sensors, "meters", how="left")
+    totals = stops.groupBy(*TRIP_KEY).agg(
         (F.max("meters") - F.min("meters")).alias("span"), F.sum("psngr_in").alias("boardings")
     ).where(F.col("span").isNotNull())
     numbers = version_timeline(vehicle_versions(network_names), ["vehicle_id"]).drop("version_from")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from busyard.functions.calendar import time_period
 from busyard.functions.text import has_flag
 from busyard.operators.dimensions import line_versions, valid_time_join
-from busyard.operators.stops import TRIP_KEY, distinct_stops, latest_readings, trip_rows, with_trips
+from busyard.operators.stops import EVENT_KEY, TRIP_KEY, distinct_stops, stops_with_readings, tasks_for, trip_rows, with_trips
 
 
 def service_stops(stop_visits: DataFrame, trips: DataFrame) -> DataFrame:
@@ -86,10 +86,7 @@ def on_time_performance(stop_visits: DataFrame, trips: DataFrame, early: int = 6
 
 def wheelchair_lift_usage(stop_visits: DataFrame, stop_sensors: DataFrame, trips: DataFrame) -> DataFrame:
     """Monthly wheelchair lift uses per line."""
-    stops = distinct_stops(stop_visits, by=("opd_date", "event_no")).select("opd_date", "event_no", "event_trip")
-    lifts = stops.join(
-        latest_readings(stop_sensors).select("opd_date", "event_no", "wheelchair_count"), ["opd_date", "event_no"], "left"
-    )
+    lifts = stops_with_readings(stop_visits, stop_sensors, "wheelchair_count", how="left")
     rows = lifts.join(trip_rows(trips).select("opd_date", "event_trip", "line_id"), list(TRIP_KEY)).select(
         F.trunc("opd_date", "month").alias("month"),
         "line_id",
@@ -132,8 +129,13 @@ def dwell_time_quantiles(stop_visits: DataFrame, accuracy: int = 10000) -> DataF
 
 
 def segment_run_time_quantiles(stop_visits: DataFrame, trips: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median running time between consecutive stops per line, segment and band."""
-    stops = distinct_stops(stop_visits)
+    """Approximate median running time between consecutive stops per line, segment and band.
+
+    A segment's runs meet in one task, as a sketch per segment and task would
+    add up to more than the runs themselves where there are many tasks.
+    """
+    tasks = tasks_for(stop_visits)
+    stops = distinct_stops(stop_visits, tasks=tasks)
     w = Window.partitionBy(*TRIP_KEY).orderBy("event_no")
     pairs = stops.select(
         *TRIP_KEY,
@@ -142,10 +144,13 @@ def segment_run_time_quantiles(stop_visits: DataFrame, trips: DataFrame, accurac
         (F.lead("act_arr_time").over(w) - F.col("act_dep_time")).alias("run"),
         F.lead("event_no").over(w).alias("next_event"),
     ).where(F.col("next_event").isNotNull())
-    rows = pairs.join(trip_rows(trips).select("opd_date", "event_trip", "line_id", "nom_dep_time"), list(TRIP_KEY))
-    return rows.groupBy(
-        "line_id", "from_point", "to_point", time_period("nom_dep_time").alias("time_period")
-    ).agg(F.count("*").alias("runs"), F.percentile_approx("run", 0.5, accuracy).alias("p50"))
+    group = ["line_id", "from_point", "to_point", "time_period"]
+    rows = pairs.join(trip_rows(trips).select(*TRIP_KEY, "line_id", "nom_dep_time"), list(TRIP_KEY)).select(
+        "line_id", "from_point", "to_point", time_period("nom_dep_time").alias("time_period"), "run"
+    )
+    return rows.repartition(tasks, *group).groupBy(*group).agg(
+        F.count("*").alias("runs"), F.percentile_approx("run", 0.5, accuracy).alias("p50")
+    )
 
 
 def distinct_operators_per_line(stop_operators: DataFrame, trips: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -201,8 +206,9 @@ def duplicate_operator_departures(stop_operators: DataFrame) -> DataFrame:
 
 def stops_without_readings(stop_visits: DataFrame, stop_sensors: DataFrame) -> DataFrame:
     """Per service day: stop events with no sensor reading at all, which drop out of mileage and the extract."""
-    events = distinct_stops(stop_visits, by=("opd_date", "event_no")).select("opd_date", "event_no")
-    readings = stop_sensors.select("opd_date", "event_no").distinct()
+    tasks = tasks_for(stop_visits)
+    events = distinct_stops(stop_visits, EVENT_KEY, tasks).select(*EVENT_KEY)
+    readings = stop_sensors.select(*EVENT_KEY).repartition(tasks, *EVENT_KEY).distinct()
     missing = events.join(readings, ["opd_date", "event_no"], "left_anti")
     per_day = events.groupBy("opd_date").agg(F.count("*").alias("events"))
     miss = missing.groupBy("opd_date").agg(F.count("*").alias("without_reading"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from busyard.functions.measures import MILES_PER_METER, meters_to_miles
 from busyard.operators.dimensions import valid_time_join, vehicle_versions, version_timeline
-from busyard.operators.stops import TRAINING_VEHICLES, TRIP_KEY, distinct_stops, latest_readings, trip_rows, trip_window
+from busyard.operators.stops import TRAINING_VEHICLES, TRIP_KEY, stops_with_readings, trip_rows, trip_window
 from busyard.session import checkpoint_root
 
 #: Last day of versions without an end.
@@ -20,9 +20,8 @@ def trip_totals(stop_visits: DataFrame, stop_sensors: DataFrame) -> DataFrame:
     ``span`` (metres) and ``passenger_miles`` are NULL without readings; stops
     without one are skipped when looking for the next stop.
     """
-    readings = latest_readings(stop_sensors).select("opd_date", "event_no", "meters")
     columns = [*TRIP_KEY, "event_no", "act_dep_time", "psngr_in", "load"]
-    stops = distinct_stops(stop_visits.select(columns), by=("opd_date", "event_no")).join(readings, ["opd_date", "event_no"], "left")
+    stops = stops_with_readings(stop_visits.select(columns), stop_sensors, "meters", how="left")
     later = trip_window().orderBy("event_no").rowsBetween(1, Window.unboundedFollowing)
     ahead = F.first("meters", ignorenulls=True).over(later) - F.col("meters")
     return stops.withColumn("miles_x_load", meters_to_miles(ahead, 4) * F.col("load").cast("decimal(20,0)")).groupBy(*TRIP_KEY).agg(
