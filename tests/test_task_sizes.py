@@ -13,6 +13,7 @@ from busyard.sources.tables import Tables
 JOBS = {
     "segment_run_time_quantiles": jobs.segment_run_time_quantiles,
     "wheelchair_lift_usage": jobs.wheelchair_lift_usage,
+    "origin_destination_flows": jobs.origin_destination_flows,
 }
 
 
