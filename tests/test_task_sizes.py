@@ -14,6 +14,7 @@ JOBS = {
     "segment_run_time_quantiles": jobs.segment_run_time_quantiles,
     "wheelchair_lift_usage": jobs.wheelchair_lift_usage,
     "origin_destination_flows": jobs.origin_destination_flows,
+    "stop_period_boardings": jobs.stop_period_boardings,
 }
 
 
