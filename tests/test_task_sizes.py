@@ -15,6 +15,7 @@ JOBS = {
     "wheelchair_lift_usage": jobs.wheelchair_lift_usage,
     "origin_destination_flows": jobs.origin_destination_flows,
     "stop_period_boardings": jobs.stop_period_boardings,
+    "stop_headways": jobs.stop_headways,
 }
 
 
