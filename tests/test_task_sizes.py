@@ -16,6 +16,7 @@ JOBS = {
     "origin_destination_flows": jobs.origin_destination_flows,
     "stop_period_boardings": jobs.stop_period_boardings,
     "stop_headways": jobs.stop_headways,
+    "vehicle_daily_mileage": jobs.vehicle_daily_mileage,
 }
 
 
