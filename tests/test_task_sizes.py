@@ -7,7 +7,7 @@ import re
 import pytest
 
 from busyard.jobs import stops as jobs
-from busyard.operators import stops
+from busyard.operators import network, stops
 from busyard.sources.tables import Tables
 
 JOBS = {
@@ -17,6 +17,7 @@ JOBS = {
     "stop_period_boardings": jobs.stop_period_boardings,
     "stop_headways": jobs.stop_headways,
     "vehicle_daily_mileage": jobs.vehicle_daily_mileage,
+    "consecutive_stops": lambda spark, folder: network.consecutive_stops(Tables(spark, folder).stop_visits),
 }
 
 
