@@ -18,6 +18,7 @@ JOBS = {
     "stop_headways": jobs.stop_headways,
     "vehicle_daily_mileage": jobs.vehicle_daily_mileage,
     "consecutive_stops": lambda spark, folder: network.consecutive_stops(Tables(spark, folder).stop_visits),
+    "crowded_stop_visits": jobs.crowded_stop_visits,
 }
 
 
