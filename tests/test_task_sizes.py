@@ -19,6 +19,7 @@ JOBS = {
     "vehicle_daily_mileage": jobs.vehicle_daily_mileage,
     "consecutive_stops": lambda spark, folder: network.consecutive_stops(Tables(spark, folder).stop_visits),
     "crowded_stop_visits": jobs.crowded_stop_visits,
+    "apc_imputed_counts": jobs.apc_imputed_counts,
 }
 
 
