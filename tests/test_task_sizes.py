@@ -20,6 +20,7 @@ JOBS = {
     "consecutive_stops": lambda spark, folder: network.consecutive_stops(Tables(spark, folder).stop_visits),
     "crowded_stop_visits": jobs.crowded_stop_visits,
     "apc_imputed_counts": jobs.apc_imputed_counts,
+    "in_service_stop_mileage": jobs.in_service_stop_mileage,
 }
 
 
