@@ -21,6 +21,7 @@ JOBS = {
     "crowded_stop_visits": jobs.crowded_stop_visits,
     "apc_imputed_counts": jobs.apc_imputed_counts,
     "in_service_stop_mileage": jobs.in_service_stop_mileage,
+    "trip_pattern_mismatch": jobs.trip_pattern_mismatch,
 }
 
 
