@@ -22,6 +22,7 @@ JOBS = {
     "apc_imputed_counts": jobs.apc_imputed_counts,
     "in_service_stop_mileage": jobs.in_service_stop_mileage,
     "trip_pattern_mismatch": jobs.trip_pattern_mismatch,
+    "trip_ridership_totals": jobs.trip_ridership_totals,
 }
 
 
