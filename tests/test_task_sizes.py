@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from busyard.jobs import extract
 from busyard.jobs import stops as jobs
 from busyard.operators import network, stops
 from busyard.sources.tables import Tables
@@ -23,6 +24,7 @@ JOBS = {
     "in_service_stop_mileage": jobs.in_service_stop_mileage,
     "trip_pattern_mismatch": jobs.trip_pattern_mismatch,
     "trip_ridership_totals": jobs.trip_ridership_totals,
+    "stop_event_extract": extract.stop_event_extract,
 }
 
 
