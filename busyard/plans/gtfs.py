@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from busyard.operators.stops import TRIP_KEY, distinct_stops, trip_rows
+from busyard.operators.stops import TRIP_KEY, distinct_stops, tasks_for, trip_rows
 from busyard.session import scratch_path
 from busyard.sources.csv import write_day_files
 
@@ -115,8 +115,12 @@ def publish_operated_service(
     if broken:
         raise ValueError(f"IDs not defined exactly once, for example {[(str(r.feed), r.column, r.id) for r in broken]}")
     months = sorted(row.feed for row in files["agency"].select("feed").collect())
-    order = {"stop_times": ["trip_id", "stop_sequence"]}
+    # A month of trips, and of their stops, can be more than one task can sort.
+    order = {"trips": ["trip_id"], "stop_times": ["trip_id", "stop_sequence"]}
     for name, rows in files.items():
         if months:
-            write_day_files(rows, path, "feed", months, lambda month: f"{month:%Y-%m}/{name}.txt", order.get(name))
+            write_day_files(
+                rows, path, "feed", months, lambda month: f"{month:%Y-%m}/{name}.txt", order.get(name),
+                tasks_for(rows) if name in order else None,
+            )
     return files["stop_times"].drop("feed")

@@ -36,8 +36,8 @@ class PagePartition(InputPartition):
         self.start_index, self.skip, self.until = start_index, skip, until
 
 
-def _folder(endpoint: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of landed pages; Spark writes local ones as ``file:/path``."""
+def file_system(endpoint: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a folder; Spark names local ones ``file:/path``."""
     return fs.FileSystem.from_uri(f"/{endpoint.removeprefix('file:').lstrip('/')}" if endpoint.startswith("file:") else endpoint)
 
 
@@ -47,7 +47,7 @@ def fetch_page(endpoint: str, start_index: int, page_size: int, timeout: float =
         sep = "&" if "?" in endpoint else "?"
         with urllib.request.urlopen(f"{endpoint}{sep}{query}", timeout=timeout) as resp:
             return json.loads(resp.read().decode("utf-8"))
-    files, folder = _folder(endpoint)
+    files, folder = file_system(endpoint)
     found = files.get_file_info(fs.FileSelector(f"{folder}/startIndex={start_index}", allow_not_found=True))
     results: list = []
     for file in sorted(found, key=lambda f: f.path):
@@ -65,7 +65,7 @@ def pages_so_far(endpoint: str, page_size: int) -> tuple[int, int]:
     """
     if endpoint.startswith(("http://", "https://")):
         return divmod(int(fetch_page(endpoint, 0, 0)["total"]), page_size)
-    files, folder = _folder(endpoint)
+    files, folder = file_system(endpoint)
     names = [f.base_name for f in files.get_file_info(fs.FileSelector(folder, allow_not_found=True))]
     starts = [int(name.removeprefix("startIndex=")) for name in names if name.startswith("startIndex=")]
     if not starts:

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from busyard import schemas
+from busyard.jobs import extract
 from busyard.jobs.fuel import fuel_ticket_cleaning
-from busyard.operators import fuel
+from busyard.operators import fuel, stops
 from busyard.operators.quality import conform, validate_contract
 from busyard.operators.stops import lagged_service_day
+from busyard.plans import gtfs
 from busyard.plans.snapshots import snapshot_table
-from busyard.sources.csv import CSV_OPTIONS, write_daily_csv
+from busyard.sources.csv import CSV_OPTIONS, write_daily_csv, write_day_files
 from busyard.sources.paged_json import land_json_pages, read_paged_json
 from busyard.sources.tables import Tables
 from busyard.sources.tickets import read_ticket_files
@@ -141,3 +144,29 @@ def test_fuel_economy_keeps_tickets_without_a_vehicle(spark):
         "*", "'f.csv' as file_name", "timestamp_ntz'2024-01-03 00:00:00' + make_dt_interval(line_no) as pump_time")
     found = {r.vehicle_number: (r.tickets, r.miles, r.mpg) for r in fuel.vehicle_fuel_economy(tickets).collect()}
     assert found == {None: (2, 100, 10.0), "2001": (2, 100, 10.0)}
+
+
+def test_tasks_share_the_rows_of_a_day(spark, tmp_path):
+    """Eight tasks sort three days, one without rows; each day is one file, in order."""
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3)]
+    df = spark.range(4000).selectExpr("date_add(DATE'2024-01-01', int(id % 2)) AS day", "(id * 7919) % 4000 AS k", "concat('a,', id) AS text")
+    listed = write_day_files(df, str(tmp_path), "day", days, lambda day: f"{day}/rows.txt", ["k"], tasks=8)
+    assert {r.day: r.rows for r in listed.collect()} == dict(zip(days, (2000, 2000, 0)))
+    for day in days:
+        with open(tmp_path / str(day) / "rows.txt", newline="") as file:
+            header, *rows = csv.reader(file)
+        want = sorted((r.k, r.text) for r in df.where(F.col("day") == day).collect())
+        assert header == ["k", "text"] and [(int(k), text) for k, text in rows] == want
+    write_day_files(df.where("k < 10"), str(tmp_path), "day", days[:1], lambda day: f"{day}/rows.txt", ["k"])
+    write_day_files(df, str(tmp_path), "day", days[:1], lambda day: f"{day}/rows.txt", ["k"], tasks=8)
+    assert spark.read.text(f"{tmp_path}/{days[0]}/rows.txt").count() == 2001
+
+
+def test_no_task_sorts_a_month_of_stop_times(spark, sf0001, tmp_path, monkeypatch):
+    """Each trip file is written by as many tasks as its rows need."""
+    shared = {}
+    monkeypatch.setattr(stops, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(gtfs, "write_day_files", lambda rows, path, col, days, name, order, tasks: shared.update({name(days[0]): tasks}))
+    extract.operated_service_gtfs(spark, sf0001, str(tmp_path))
+    assert {name.split("/")[1] for name, tasks in shared.items() if tasks} == {"trips.txt", "stop_times.txt"}
+    assert max(t for t in shared.values() if t) > 8
