@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from busyard.jobs import extract, fuel, payroll, stops
 from busyard.operators import fuel as fuel_ops
+from busyard.plans import stop_extract
+from busyard.sources.tables import Tables
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct", "SinglePartition")
 
@@ -65,6 +68,22 @@ def test_stop_rows_shuffle_once_for_trip_windows(spark, sf001):
     assert body.count("Exchange") == 1
 
 
+def test_stop_extract_shuffles_its_stop_rows_once(spark, sf001, capsys):
+    """Readings and operators are too large to broadcast here; points, lines and vehicles are not."""
+    t = Tables(spark, sf001)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "20KB")
+    try:
+        stop_extract.stop_event_rows(
+            t.stop_visits, t.stop_operators, t.stop_sensors, t.network_points, t.trips, t.network_names, every_match=True
+        ).explain("formatted")
+    finally:
+        spark.conf.set(limit, before)
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert len(shuffles) > 3 and sum("nom_arr_time" in columns for columns in shuffles) == 1
+
+
 def test_ticket_parse_uses_no_python(spark, sf001):
     from busyard.sources.tables import Tables
 
