@@ -35,3 +35,11 @@ def test_stop_rows_are_dealt_to_as_many_tasks_as_they_need(spark, sf0001, monkey
     JOBS[name](spark, sf0001).explain()
     dealt = {int(n) for n in re.findall(r"hashpartitioning\(opd_date#.*?, (\d+)\), REPARTITION", capsys.readouterr().out)}
     assert tasks > 8 and dealt == {tasks}
+
+
+def test_stops_of_a_route_and_point_are_dealt_to_as_many_tasks_as_they_need(spark, sf0001, monkeypatch, capsys):
+    monkeypatch.setattr(stops, "ROWS_PER_TASK", 50)
+    tasks = -(-Tables(spark, sf0001).stop_visits.count() // 50)
+    jobs.apc_imputed_counts(spark, sf0001).explain()
+    dealt = re.findall(r"hashpartitioning\(opd_date#\d+, route#\d+, point_id#\d+L, (\d+)\)", capsys.readouterr().out)
+    assert {int(n) for n in dealt} == {tasks}
